@@ -33,9 +33,9 @@ def _value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
-        return int(v) if v == v.to_integral_value() else round(float(v), 6)
+        return int(v) if v == v.to_integral_value() else float(f"{float(v):.10g}")
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
@@ -59,8 +59,9 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    pdf = duck(folder).sql(sql).df()
-    return list(pdf.columns), rows(pdf)
+    rel = duck(folder).sql(sql)
+    data = [tuple(_value(x) for x in r) for r in rel.fetchall()]
+    return list(rel.columns), sorted(data, key=repr)
 
 
 def assert_same(df, folder: str, sql: str) -> None:
@@ -68,8 +69,9 @@ def assert_same(df, folder: str, sql: str) -> None:
     d_cols, d_rows = duck_rows(folder, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
     if s_rows != d_rows:
-        only_s = [r for r in s_rows if r not in set(d_rows)][:5]
-        only_d = [r for r in d_rows if r not in set(s_rows)][:5]
+        d_set, s_set = set(d_rows), set(s_rows)
+        only_s = [r for r in s_rows if r not in d_set][:5]
+        only_d = [r for r in d_rows if r not in s_set][:5]
         raise AssertionError(
             f"{len(s_rows)} Spark rows vs {len(d_rows)} DuckDB rows; "
             f"only Spark: {only_s}; only DuckDB: {only_d}"
