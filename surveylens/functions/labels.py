@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _normalize(text: str | None) -> str | None:
-    if text is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", text).lower().split())
-
-
-@F.pandas_udf("string")
-def normalize_label(labels: pd.Series) -> pd.Series:
+def normalize_label(labels: Column) -> Column:
     """Unicode NFC, lower case, trimmed, inner white space runs collapsed to one space.
 
     Spark has no Unicode normalisation function, so this runs in Python over
     Arrow batches; callers apply it to distinct values, never to every row.
+    The function is built here so that it ships to executors by value.
     """
-    return labels.map(_normalize)
+
+    def normalize(texts: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return texts.map(
+            lambda t: None if t is None else " ".join(unicodedata.normalize("NFC", t).lower().split())
+        )
+
+    return F.pandas_udf(normalize, "string")(labels)
 
 
 def percent_label(n: Column, total: Column) -> Column:

@@ -34,3 +34,17 @@ def survey_lines(spark: SparkSession, folder: str) -> DataFrame:
 def category_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The codebook of the coded survey columns."""
     return read_table(spark, folder, CATEGORY_CODES)
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder ``path`` and return the table read back.
+
+    Reading the written table back cuts the lineage: later steps start from
+    the files, and a lost executor does not recompute the whole plan.
+    Writing fails if ``path`` already exists, so no earlier output is replaced.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
