@@ -37,7 +37,8 @@ def keep_top_categories(df: DataFrame, col: str, n: int = 2) -> DataFrame:
 
     The top list holds at most ``n`` rows, so broadcasting it is safe at any scale.
     """
-    return df.join(F.broadcast(top_categories(df, col, n)), on=col, how="left_semi")
+    kept = df.join(F.broadcast(top_categories(df, col, n)), on=col, how="left_semi")
+    return kept.select(*df.columns)
 
 
 def _renamed_keys(by: Sequence[str]) -> list[str]:

@@ -39,7 +39,11 @@ from surveylens.sources.tables import respondents
 PIVOT_NAMES = ["hombre", "mujer"]
 
 
-def _cohorts(spark: SparkSession, folder: str, columns=ANALYSIS_COLUMNS) -> DataFrame:
+def _cohorts(
+    spark: SparkSession, folder: str, given: DataFrame | None = None, columns=ANALYSIS_COLUMNS
+) -> DataFrame:
+    if given is not None:
+        return given
     return pop.cohorts(respondents(spark, folder), columns)
 
 
@@ -47,9 +51,9 @@ def _gender_table(df: DataFrame, rows: list[str], agg: str, measure: str | None
     return tabulation.crosstab(df, rows, GENDER, agg, measure, GENDERS, PIVOT_NAMES)
 
 
-def ethnicity_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def ethnicity_ranking(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> DataFrame:
     """Clean respondents per ethnic group, largest first, with their place."""
-    clean = pop.clean(respondents(spark, folder))
+    clean = pop.clean(respondents(spark, folder)) if clean is None else clean
     return tabulation.frequencies(clean, COHORT)
 
 
@@ -61,9 +65,9 @@ FROM clean GROUP BY etnia
 """
 
 
-def gender_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def gender_by_year(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Men and women per cohort and year."""
-    return _gender_table(_cohorts(spark, folder), [COHORT, YEAR], "count")
+    return _gender_table(_cohorts(spark, folder, cohorts), [COHORT, YEAR], "count")
 
 
 GENDER_BY_YEAR_SQL = f"""
@@ -75,9 +79,9 @@ FROM cohorts GROUP BY etnia, anio
 """
 
 
-def gender_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def gender_by_area(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Men and women per cohort and area."""
-    return _gender_table(_cohorts(spark, folder), [COHORT, AREA], "count")
+    return _gender_table(_cohorts(spark, folder, cohorts), [COHORT, AREA], "count")
 
 
 GENDER_BY_AREA_SQL = f"""
@@ -89,9 +93,9 @@ FROM cohorts GROUP BY etnia, area
 """
 
 
-def mean_income_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def mean_income_by_area(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Mean labour income of men and women per cohort and area: the flagship comparison."""
-    return _gender_table(_cohorts(spark, folder), [COHORT, AREA], "avg", INCOME)
+    return _gender_table(_cohorts(spark, folder, cohorts), [COHORT, AREA], "avg", INCOME)
 
 
 MEAN_INCOME_BY_AREA_SQL = f"""
@@ -103,9 +107,9 @@ FROM cohorts GROUP BY etnia, area
 """
 
 
-def max_income_by_area(spark: SparkSession, folder: str) -> DataFrame:
+def max_income_by_area(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Highest labour income of men and women per cohort and area."""
-    return _gender_table(_cohorts(spark, folder), [COHORT, AREA], "max", INCOME)
+    return _gender_table(_cohorts(spark, folder, cohorts), [COHORT, AREA], "max", INCOME)
 
 
 MAX_INCOME_BY_AREA_SQL = f"""
@@ -117,9 +121,9 @@ FROM cohorts GROUP BY etnia, area
 """
 
 
-def occupation_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def occupation_ranking(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Occupation groups by frequency within every cohort-area-gender segment."""
-    return tabulation.frequencies(_cohorts(spark, folder), OCCUPATION, SEGMENT)
+    return tabulation.frequencies(_cohorts(spark, folder, cohorts), OCCUPATION, SEGMENT)
 
 
 OCCUPATION_RANKING_SQL = f"""
@@ -131,9 +135,9 @@ FROM cohorts GROUP BY etnia, area, genero, grupo_ocupacion
 """
 
 
-def top_earner_occupation(spark: SparkSession, folder: str) -> DataFrame:
+def top_earner_occupation(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """The distinct occupation groups held by each segment's top earners (ties all kept)."""
-    return segments.distinct_at_group_max(_cohorts(spark, folder), INCOME, SEGMENT, OCCUPATION)
+    return segments.distinct_at_group_max(_cohorts(spark, folder, cohorts), INCOME, SEGMENT, OCCUPATION)
 
 
 TOP_EARNER_OCCUPATION_SQL = f"""
@@ -146,9 +150,9 @@ FROM cohorts c JOIN tops t
 """
 
 
-def top_earner_industry(spark: SparkSession, folder: str) -> DataFrame:
+def top_earner_industry(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Occupation and industry of every top earner per segment, copies and ties kept."""
-    rows = segments.rows_at_group_max(_cohorts(spark, folder), INCOME, SEGMENT)
+    rows = segments.rows_at_group_max(_cohorts(spark, folder, cohorts), INCOME, SEGMENT)
     return rows.select(*SEGMENT, OCCUPATION, INDUSTRY)
 
 
@@ -162,9 +166,9 @@ FROM cohorts c JOIN tops t
 """
 
 
-def above_mean_counts(spark: SparkSession, folder: str) -> DataFrame:
+def above_mean_counts(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Per cohort: its mean income (all years pooled) and how many earn strictly more."""
-    rows = segments.with_group_mean(_cohorts(spark, folder), INCOME, [COHORT], "mean_income", small=True)
+    rows = segments.with_group_mean(_cohorts(spark, folder, cohorts), INCOME, [COHORT], "mean_income", small=True)
     return rows.groupBy(COHORT, "mean_income").agg(
         F.count_if(F.col(INCOME) > F.col("mean_income")).alias("n")
     )
@@ -179,13 +183,13 @@ FROM cohorts c JOIN means m ON c.etnia = m.etnia GROUP BY m.etnia, m.mean_income
 """
 
 
-def _above_own_mean(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.above_group_mean(_cohorts(spark, folder), INCOME, [COHORT], small=True)
+def _above_own_mean(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
+    return segments.above_group_mean(_cohorts(spark, folder, cohorts), INCOME, [COHORT], small=True)
 
 
-def above_mean_gender_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def above_mean_gender_by_year(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Men and women per cohort and year among those above their own cohort's mean."""
-    return _gender_table(_above_own_mean(spark, folder), [COHORT, YEAR], "count")
+    return _gender_table(_above_own_mean(spark, folder, cohorts), [COHORT, YEAR], "count")
 
 
 ABOVE_MEAN_GENDER_BY_YEAR_SQL = f"""
@@ -200,9 +204,9 @@ FROM above GROUP BY etnia, anio
 """
 
 
-def above_mean_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+def above_mean_by_occupation(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Occupation groups of those above their own cohort's mean, as shares of them."""
-    return tabulation.shares(_above_own_mean(spark, folder), OCCUPATION, [COHORT])
+    return tabulation.shares(_above_own_mean(spark, folder, cohorts), OCCUPATION, [COHORT])
 
 
 ABOVE_MEAN_BY_OCCUPATION_SQL = f"""
@@ -216,10 +220,10 @@ FROM above GROUP BY etnia, grupo_ocupacion
 """
 
 
-def segment_income_profile(spark: SparkSession, folder: str) -> DataFrame:
+def segment_income_profile(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, exact median and max income per segment."""
     x = F.col(INCOME)
-    return _cohorts(spark, folder).groupBy(*SEGMENT).agg(
+    return _cohorts(spark, folder, cohorts).groupBy(*SEGMENT).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(x).alias("mean_income"),
         F.stddev_samp(x).alias("stddev_income"),
@@ -259,10 +263,10 @@ FROM clean GROUP BY anio, etnia, genero
 """
 
 
-def gender_income_gap(spark: SparkSession, folder: str) -> DataFrame:
+def gender_income_gap(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Women's mean income relative to men's per cohort and area."""
     means = tabulation.crosstab(
-        _cohorts(spark, folder), [COHORT, AREA], GENDER, "avg", INCOME, GENDERS,
+        _cohorts(spark, folder, cohorts), [COHORT, AREA], GENDER, "avg", INCOME, GENDERS,
         ["mean_hombre", "mean_mujer"],
     )
     men, women = F.col("mean_hombre"), F.col("mean_mujer")
@@ -283,9 +287,9 @@ FROM m
 """
 
 
-def occupation_shares_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+def occupation_shares_by_segment(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Each occupation group's percentage of its cohort-area-gender segment."""
-    return tabulation.shares(_cohorts(spark, folder), OCCUPATION, SEGMENT)
+    return tabulation.shares(_cohorts(spark, folder, cohorts), OCCUPATION, SEGMENT)
 
 
 OCCUPATION_SHARES_BY_SEGMENT_SQL = f"""
@@ -296,9 +300,9 @@ FROM cohorts GROUP BY etnia, area, genero, grupo_ocupacion
 """
 
 
-def industry_ranking_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+def industry_ranking_by_cohort(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Industries by frequency within each cohort."""
-    return tabulation.frequencies(_cohorts(spark, folder), INDUSTRY, [COHORT])
+    return tabulation.frequencies(_cohorts(spark, folder, cohorts), INDUSTRY, [COHORT])
 
 
 INDUSTRY_RANKING_BY_COHORT_SQL = f"""
@@ -310,9 +314,9 @@ FROM cohorts GROUP BY etnia, rama_actividad
 """
 
 
-def segment_top_occupation(spark: SparkSession, folder: str) -> DataFrame:
+def segment_top_occupation(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """The commonest occupation group(s) of each segment; ties all kept."""
-    return tabulation.group_mode(_cohorts(spark, folder), OCCUPATION, SEGMENT)
+    return tabulation.group_mode(_cohorts(spark, folder, cohorts), OCCUPATION, SEGMENT)
 
 
 SEGMENT_TOP_OCCUPATION_SQL = f"""
@@ -398,7 +402,7 @@ FROM v JOIN c ON v.etnia = c.etnia
 def weighted_population_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and the population they represent (sum of survey weights) per segment."""
     w = F.col(WEIGHT)
-    rows = _cohorts(spark, folder, [*ANALYSIS_COLUMNS, WEIGHT])
+    rows = _cohorts(spark, folder, columns=[*ANALYSIS_COLUMNS, WEIGHT])
     return rows.groupBy(*SEGMENT).agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(w), F.lit(0.0)).alias("population"),
@@ -419,7 +423,7 @@ def weighted_mean_income_by_segment(spark: SparkSession, folder: str) -> DataFra
     """Survey-weighted mean income per segment, over rows with a positive weight."""
     w, x = F.col(WEIGHT), F.col(INCOME)
     positive = w.isNotNull() & (w > 0)
-    rows = _cohorts(spark, folder, [*ANALYSIS_COLUMNS, WEIGHT])
+    rows = _cohorts(spark, folder, columns=[*ANALYSIS_COLUMNS, WEIGHT])
     return rows.groupBy(*SEGMENT).agg(
         F.try_divide(F.sum(F.when(positive, w * x)), F.sum(F.when(positive, w))).alias(
             "weighted_mean_income"
@@ -436,10 +440,10 @@ FROM cohorts GROUP BY etnia, area, genero
 """
 
 
-def approx_income_deciles_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+def approx_income_deciles_by_cohort(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Approximate income deciles of each cohort from a mergeable quantile sketch."""
     deciles = [d / 10 for d in range(1, 10)]
-    q = approx_quantiles(_cohorts(spark, folder), INCOME, deciles, by=[COHORT])
+    q = approx_quantiles(_cohorts(spark, folder, cohorts), INCOME, deciles, by=[COHORT])
     return q.select(COHORT, F.posexplode("quantiles").alias("pos", "income")).select(
         COHORT, (F.col("pos") + 1).cast("int").alias("decile"), F.col("income").cast("int")
     )

@@ -93,9 +93,15 @@ def _clean_mask(valid: DataFrame) -> Column:
     return (x > lower) & (x < upper)
 
 
-def income_summary(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+def _valid(spark: SparkSession, folder: str, valid: DataFrame | None) -> DataFrame:
+    return pop.valid(respondents(spark, folder)) if valid is None else valid
+
+
+def income_summary(
+    spark: SparkSession, folder: str, valid: DataFrame | None = None, accuracy: int = 10000
+) -> DataFrame:
     """Moments and approximate quartiles of income, for the valid and the clean rows."""
-    valid = pop.valid(respondents(spark, folder))
+    valid = _valid(spark, folder, valid)
 
     def stats(sx: Column):
         q = F.percentile_approx(sx, [0.25, 0.5, 0.75], accuracy)
@@ -160,14 +166,14 @@ FROM (VALUES ('valid'), ('clean')) p(population) LEFT JOIN q ON p.population = q
 """
 
 
-def income_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def income_histogram(spark: SparkSession, folder: str, valid: DataFrame | None = None) -> DataFrame:
     """Five equal-width income bins, closed at both ends (inner edges count twice)."""
-    return histogram(respondents(spark, folder), INCOME, bins=5, closed=True)
+    return histogram(_valid(spark, folder, valid), INCOME, bins=5, closed=True)
 
 
-def income_histogram_half_open(spark: SparkSession, folder: str) -> DataFrame:
+def income_histogram_half_open(spark: SparkSession, folder: str, valid: DataFrame | None = None) -> DataFrame:
     """Five equal-width income bins, half-open so every value counts once."""
-    return histogram(respondents(spark, folder), INCOME, bins=5, closed=False)
+    return histogram(_valid(spark, folder, valid), INCOME, bins=5, closed=False)
 
 
 _HISTOGRAM_SQL = """
@@ -215,14 +221,14 @@ FROM respondents WHERE ingreso_laboral IS NOT NULL
 """
 
 
-def low_income_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def low_income_outliers(spark: SparkSession, folder: str, valid: DataFrame | None = None) -> DataFrame:
     """Valid rows strictly below the lower 3-sigma bound, in the eight analysis columns."""
-    return out.outliers(pop.valid(respondents(spark, folder)), INCOME, "low", pop.SIGMAS)
+    return out.outliers(_valid(spark, folder, valid), INCOME, "low", pop.SIGMAS)
 
 
-def high_income_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def high_income_outliers(spark: SparkSession, folder: str, valid: DataFrame | None = None) -> DataFrame:
     """Valid rows strictly above the upper 3-sigma bound, in the eight analysis columns."""
-    return out.outliers(pop.valid(respondents(spark, folder)), INCOME, "high", pop.SIGMAS)
+    return out.outliers(_valid(spark, folder, valid), INCOME, "high", pop.SIGMAS)
 
 
 _OUTLIERS_SQL = """
@@ -262,9 +268,9 @@ TOP_HIGH_OUTLIERS_SQL = (
 )
 
 
-def outlier_tail_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def outlier_tail_profiles(spark: SparkSession, folder: str, valid: DataFrame | None = None) -> DataFrame:
     """Count, mean, deviation, min and max of the low and the high outlier tail."""
-    valid = pop.valid(respondents(spark, folder))
+    valid = _valid(spark, folder, valid)
     lower, upper = out.bound_values(valid, INCOME, pop.SIGMAS)
     x = F.col(INCOME)
 

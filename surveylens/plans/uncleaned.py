@@ -35,9 +35,13 @@ from surveylens.sources.tables import respondents
 URBAN_GROUP = [COHORT, GENDER]
 
 
-def raw_ethnicity_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def _given(df: DataFrame | None, build) -> DataFrame:
+    return build() if df is None else df
+
+
+def raw_ethnicity_ranking(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """All respondents per ethnic group, largest first, with their place."""
-    return tabulation.frequencies(respondents(spark, folder), COHORT)
+    return tabulation.frequencies(_given(raw, lambda: respondents(spark, folder)), COHORT)
 
 
 RAW_ETHNICITY_RANKING_SQL = """
@@ -47,9 +51,9 @@ FROM respondents GROUP BY etnia
 """
 
 
-def raw_gender_counts(spark: SparkSession, folder: str) -> DataFrame:
+def raw_gender_counts(spark: SparkSession, folder: str, raw_cohorts: DataFrame | None = None) -> DataFrame:
     """Rows per gender value in each of the two largest ethnic groups."""
-    rows = pop.raw_cohorts(respondents(spark, folder))
+    rows = _given(raw_cohorts, lambda: pop.raw_cohorts(respondents(spark, folder)))
     return rows.groupBy(COHORT, GENDER).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -59,9 +63,9 @@ SELECT etnia, genero, count(*) AS n FROM raw_cohorts GROUP BY etnia, genero
 """
 
 
-def raw_gender_shares(spark: SparkSession, folder: str) -> DataFrame:
+def raw_gender_shares(spark: SparkSession, folder: str, raw_cohorts: DataFrame | None = None) -> DataFrame:
     """Each gender value's percentage of its cohort's rows."""
-    return tabulation.shares(pop.raw_cohorts(respondents(spark, folder)), GENDER, [COHORT])
+    return tabulation.shares(_given(raw_cohorts, lambda: pop.raw_cohorts(respondents(spark, folder))), GENDER, [COHORT])
 
 
 RAW_GENDER_SHARES_SQL = f"""
@@ -72,9 +76,9 @@ FROM raw_cohorts GROUP BY etnia, genero
 """
 
 
-def share_percent_labels(spark: SparkSession, folder: str) -> DataFrame:
+def share_percent_labels(spark: SparkSession, folder: str, raw_cohorts: DataFrame | None = None) -> DataFrame:
     """Gender shares per cohort, labelled as percentages with two decimals."""
-    return tabulation.labelled_shares(pop.raw_cohorts(respondents(spark, folder)), GENDER, [COHORT])
+    return tabulation.labelled_shares(_given(raw_cohorts, lambda: pop.raw_cohorts(respondents(spark, folder))), GENDER, [COHORT])
 
 
 SHARE_PERCENT_LABELS_SQL = f"""
@@ -88,9 +92,9 @@ FROM h
 """
 
 
-def raw_urban_counts(spark: SparkSession, folder: str) -> DataFrame:
+def raw_urban_counts(spark: SparkSession, folder: str, urban: DataFrame | None = None) -> DataFrame:
     """Urban rows per gender value in each of the two largest ethnic groups."""
-    rows = pop.urban(respondents(spark, folder))
+    rows = _given(urban, lambda: pop.urban(respondents(spark, folder)))
     return rows.groupBy(*URBAN_GROUP).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -100,9 +104,9 @@ SELECT etnia, genero, count(*) AS n FROM urban GROUP BY etnia, genero
 """
 
 
-def raw_urban_mean_income(spark: SparkSession, folder: str) -> DataFrame:
+def raw_urban_mean_income(spark: SparkSession, folder: str, urban: DataFrame | None = None) -> DataFrame:
     """Mean income of urban men and women per cohort, NULL incomes skipped."""
-    rows = pop.urban(respondents(spark, folder))
+    rows = _given(urban, lambda: pop.urban(respondents(spark, folder)))
     return rows.groupBy(*URBAN_GROUP).agg(F.avg(INCOME).alias("mean_income"))
 
 
@@ -112,9 +116,9 @@ SELECT etnia, genero, avg(ingreso_laboral) AS mean_income FROM urban GROUP BY et
 """
 
 
-def raw_urban_occupation_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def raw_urban_occupation_ranking(spark: SparkSession, folder: str, urban: DataFrame | None = None) -> DataFrame:
     """Occupation groups of urban men and women per cohort, by frequency."""
-    return tabulation.frequencies(pop.urban(respondents(spark, folder)), OCCUPATION, URBAN_GROUP)
+    return tabulation.frequencies(_given(urban, lambda: pop.urban(respondents(spark, folder))), OCCUPATION, URBAN_GROUP)
 
 
 RAW_URBAN_OCCUPATION_RANKING_SQL = f"""
@@ -126,9 +130,9 @@ FROM urban GROUP BY etnia, genero, grupo_ocupacion
 """
 
 
-def raw_urban_income_range(spark: SparkSession, folder: str) -> DataFrame:
+def raw_urban_income_range(spark: SparkSession, folder: str, urban: DataFrame | None = None) -> DataFrame:
     """Lowest and highest income of urban men and women per cohort."""
-    rows = pop.urban(respondents(spark, folder))
+    rows = _given(urban, lambda: pop.urban(respondents(spark, folder)))
     return rows.groupBy(*URBAN_GROUP).agg(
         F.min(INCOME).alias("min_income"), F.max(INCOME).alias("max_income")
     )
@@ -141,13 +145,13 @@ FROM urban GROUP BY etnia, genero
 """
 
 
-def _urban_top_earners(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.rows_at_group_max(pop.urban(respondents(spark, folder)), INCOME, URBAN_GROUP)
+def _urban_top_earners(spark: SparkSession, folder: str, urban: DataFrame | None = None) -> DataFrame:
+    return segments.rows_at_group_max(_given(urban, lambda: pop.urban(respondents(spark, folder))), INCOME, URBAN_GROUP)
 
 
-def raw_top_earner_occupation(spark: SparkSession, folder: str) -> DataFrame:
+def raw_top_earner_occupation(spark: SparkSession, folder: str, urban: DataFrame | None = None) -> DataFrame:
     """Occupation of every urban top earner per cohort and gender, copies kept."""
-    return _urban_top_earners(spark, folder).select(*URBAN_GROUP, OCCUPATION)
+    return _urban_top_earners(spark, folder, urban).select(*URBAN_GROUP, OCCUPATION)
 
 
 _URBAN_TOPS_SQL = f"""
@@ -162,9 +166,9 @@ top_rows AS (
 RAW_TOP_EARNER_OCCUPATION_SQL = _URBAN_TOPS_SQL + "SELECT etnia, genero, grupo_ocupacion FROM top_rows"
 
 
-def raw_top_earner_industry(spark: SparkSession, folder: str) -> DataFrame:
+def raw_top_earner_industry(spark: SparkSession, folder: str, urban: DataFrame | None = None) -> DataFrame:
     """Occupation and industry of every urban top earner per cohort and gender."""
-    return _urban_top_earners(spark, folder).select(*URBAN_GROUP, OCCUPATION, INDUSTRY)
+    return _urban_top_earners(spark, folder, urban).select(*URBAN_GROUP, OCCUPATION, INDUSTRY)
 
 
 RAW_TOP_EARNER_INDUSTRY_SQL = (
@@ -172,10 +176,10 @@ RAW_TOP_EARNER_INDUSTRY_SQL = (
 )
 
 
-def raw_above_mean_counts(spark: SparkSession, folder: str) -> DataFrame:
+def raw_above_mean_counts(spark: SparkSession, folder: str, raw_cohorts: DataFrame | None = None) -> DataFrame:
     """Per cohort: its mean income and how many earn at or above it."""
     rows = segments.with_group_mean(
-        pop.raw_cohorts(respondents(spark, folder)), INCOME, [COHORT], "mean_income", small=True
+        _given(raw_cohorts, lambda: pop.raw_cohorts(respondents(spark, folder))), INCOME, [COHORT], "mean_income", small=True
     )
     return rows.groupBy(COHORT, "mean_income").agg(
         F.count_if(F.col(INCOME) >= F.col("mean_income")).alias("n")
@@ -191,10 +195,10 @@ FROM raw_cohorts c JOIN means m ON c.etnia = m.etnia GROUP BY m.etnia, m.mean_in
 """
 
 
-def raw_above_mean_gender_shares(spark: SparkSession, folder: str) -> DataFrame:
+def raw_above_mean_gender_shares(spark: SparkSession, folder: str, raw_cohorts: DataFrame | None = None) -> DataFrame:
     """Gender split of those at or above their cohort's mean, as shares of them."""
     above = segments.above_group_mean(
-        pop.raw_cohorts(respondents(spark, folder)), INCOME, [COHORT], inclusive=True, small=True
+        _given(raw_cohorts, lambda: pop.raw_cohorts(respondents(spark, folder))), INCOME, [COHORT], inclusive=True, small=True
     )
     return tabulation.shares(above, GENDER, [COHORT])
 
