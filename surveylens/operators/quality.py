@@ -3,9 +3,8 @@
 Duplicate detection groups on whole rows. Map-side partial aggregation
 collapses the copies inside every input partition before the shuffle, so
 even a row copied into a third of the table sends one record per partition.
-Codebook checks turn the small codebook into a lookup map evaluated by a
-scalar subquery: every row is checked with in-memory lookups in the scan
-stage, without a join per coded column.
+Codebook checks probe the small codebook through hash joins that the
+planner broadcasts, so every row is checked inside the scan stage.
 """
 
 from __future__ import annotations
@@ -18,9 +17,6 @@ from pyspark.sql import functions as F
 from surveylens.functions.labels import normalize_label
 from surveylens.operators.tabulation import value_counts
 
-_SEP = "\u0001"
-
-
 def duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Every distinct row occurring at least twice (NULL equal to NULL), with its count."""
     return (
@@ -43,39 +39,37 @@ def conflicting_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _codebook_key(variable: Column, value: Column) -> Column:
-    return F.concat(variable, F.lit(_SEP), value)
+def flag_invalid_columns(
+    df: DataFrame, codes: DataFrame, columns: Sequence[str], name: str = "bad_columns"
+) -> DataFrame:
+    """Add ``name``: the coded columns (ascending) whose non-NULL value is not in the codebook.
 
-
-def known_values(codes: DataFrame) -> Column:
-    """A scalar-subquery map from ``variable + value_text`` to true, for lookups."""
-    entries = codes.select(
-        F.map_from_entries(
-            F.collect_set(F.struct(_codebook_key(F.col("variable"), F.col("value_text")), F.lit(True)))
-        ).alias("known")
-    )
-    return entries.scalar()
-
-
-def invalid_columns(codes: DataFrame, columns: Sequence[str]) -> Column:
-    """Names of the coded columns (ascending) whose non-NULL value is not in the codebook."""
-    known = known_values(codes)
-    flags = [
-        F.when(
-            F.col(c).isNotNull()
-            & ~F.coalesce(F.map_contains_key(known, _codebook_key(F.lit(c), F.col(c))), F.lit(False)),
-            F.lit(c),
+    Each coded column is looked up with a left join against its slice of the
+    codebook (one row per valid value). The planner sizes the codebook from
+    its files and broadcasts it when small, so all lookups are hash probes in
+    the scan stage; a large codebook falls back to a sort-merge join.
+    """
+    out = df
+    checks = []
+    for i, c in enumerate(sorted(columns)):
+        hit = f"__known_{i}"
+        book = (
+            codes.where(F.col("variable") == F.lit(c))
+            .select(F.col("value_text").alias(f"__value_{i}"))
+            .distinct()
+            .withColumn(hit, F.lit(True))
         )
-        for c in sorted(columns)
-    ]
-    return F.array_compact(F.array(*flags))
+        out = out.join(book, out[c] == book[f"__value_{i}"], "left").drop(f"__value_{i}")
+        checks.append(F.when(F.col(c).isNotNull() & F.col(hit).isNull(), F.lit(c)))
+    helpers = [f"__known_{i}" for i in range(len(columns))]
+    return out.withColumn(name, F.array_compact(F.array(*checks))).drop(*helpers)
 
 
 def split_by_codebook(
     df: DataFrame, codes: DataFrame, columns: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """(rows whose coded values are all in the codebook, the others with ``bad_columns``)."""
-    marked = df.withColumn("bad_columns", invalid_columns(codes, columns))
+    marked = flag_invalid_columns(df, codes, columns)
     bad = marked.where(F.size("bad_columns") > 0)
     good = marked.where(F.size("bad_columns") == 0).drop("bad_columns")
     return good, bad

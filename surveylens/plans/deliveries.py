@@ -23,13 +23,12 @@ def read_survey_text(spark: SparkSession, folder: str) -> DataFrame:
     Missing trailing fields are NULL, fields past the 17th are dropped, and a
     number that does not parse is NULL while the rest of the row stays.
     """
-    data = dl.data_lines(dl.distinct_lines(survey_lines(spark, folder)))
-    return dl.typed_records(data)
+    return dl.typed_records(dl.data_lines(survey_lines(spark, folder)))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Lines of the latest deliveries that cannot be loaded, with the reason."""
-    data = dl.with_reason(dl.data_lines(dl.latest_delivery_lines(lines)))
+    data = dl.with_reason(dl.data_lines(dl.latest_delivery_lines(lines, distinct=False)))
     return data.where(F.col("reason").isNotNull()).select(dl.FILE, dl.LINE_NO, "reason", dl.LINE)
 
 
@@ -89,7 +88,7 @@ FROM survey_lines GROUP BY file_name HAVING count(DISTINCT received_at) >= 2
 
 def late_wave_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the latest deliveries whose year and month differ from their file's wave."""
-    data = dl.data_lines(dl.latest_delivery_lines(survey_lines(spark, folder)))
+    data = dl.data_lines(dl.latest_delivery_lines(survey_lines(spark, folder), distinct=False))
     fields = F.col("fields")
     year = parsing.parse_integer(parsing.field(fields, 1))
     month = parsing.parse_integer(parsing.field(fields, 2))

@@ -127,33 +127,22 @@ def ingest_deliveries(spark: SparkSession, lines: DataFrame, store: str, load_id
     """
     checkpoint_root(spark)
     load_id = load_id or f"load-{uuid.uuid4().hex}"
-    pending = pending_lines(spark, lines, store).checkpoint(eager=True)
-    if pending.isEmpty():
+    lines_in = dl.classified_lines(pending_lines(spark, lines, store)).checkpoint(eager=True)
+    if lines_in.isEmpty():
         return None
-    all_lines = pending
-    data = dl.with_reason(dl.data_lines(all_lines))
+    data = lines_in.where(F.col("is_data"))
     good = data.where(F.col("reason").isNull())
-    rows = dl.typed_records(
-        good, F.col(dl.FILE).alias(SOURCE), dl.LINE_NO, dl.RECEIVED
-    )
+    rows = dl.typed_records(good, F.col(dl.FILE).alias(SOURCE), dl.LINE_NO, dl.RECEIVED)
     rows.write.mode("errorifexists").parquet(f"{store}/rows/{LOAD}={load_id}")
     bad = data.where(F.col("reason").isNotNull()).select(dl.FILE, dl.RECEIVED, dl.LINE_NO, "reason", dl.LINE)
     bad.write.mode("errorifexists").parquet(f"{store}/quarantine/{LOAD}={load_id}")
-    report = (
-        all_lines.groupBy(dl.FILE, dl.RECEIVED)
-        .agg(F.count(F.lit(1)).alias("lines_read"))
-        .join(
-            data.groupBy(dl.FILE, dl.RECEIVED).agg(
-                F.count_if(F.col("reason").isNull()).alias("loaded"),
-                F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
-            ),
-            [dl.FILE, dl.RECEIVED],
-            "left",
-        )
-        .fillna(0, ["loaded", "quarantined"])
+    report = lines_in.groupBy(dl.FILE, dl.RECEIVED).agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(F.col("is_data") & F.col("reason").isNull()).alias("loaded"),
+        F.count_if(F.col("is_data") & F.col("reason").isNotNull()).alias("quarantined"),
     )
     report.write.mode("errorifexists").parquet(f"{store}/reports/{LOAD}={load_id}")
-    all_lines.select(dl.FILE, dl.RECEIVED).distinct().write.mode("errorifexists").parquet(
+    lines_in.select(dl.FILE, dl.RECEIVED).distinct().write.mode("errorifexists").parquet(
         f"{store}/ledger/{LOAD}={load_id}"
     )
     return load_id

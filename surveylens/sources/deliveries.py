@@ -37,30 +37,44 @@ def latest_delivery_times(lines: DataFrame) -> DataFrame:
     return lines.groupBy(FILE).agg(F.max(RECEIVED).alias(RECEIVED))
 
 
-def latest_delivery_lines(lines: DataFrame) -> DataFrame:
-    """The distinct lines of each file's latest delivery only.
+def latest_delivery_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """The (distinct) lines of each file's latest delivery only.
 
     The per-file latest times are an aggregate with one row per file; the
     join back matches on file and time, and adaptive execution broadcasts
     that side once it has measured it as small.
     """
     latest = latest_delivery_times(lines)
-    return distinct_lines(lines.join(latest, [FILE, RECEIVED], "left_semi"))
+    kept = lines.join(latest, [FILE, RECEIVED], "left_semi")
+    return distinct_lines(kept) if distinct else kept
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Lines that carry a record: not the header, not blank once the carriage return is gone.
-
-    Adds ``text`` (the line without its carriage return) and ``fields``.
-    """
+def _split(lines: DataFrame) -> DataFrame:
     text = parsing.strip_carriage_return(F.col(LINE))
-    return (
-        lines.withColumn("text", text)
-        .where((F.col(LINE_NO) > 1) & (F.col("text") != F.lit("")))
-        .withColumn("fields", parsing.split_fields(F.col("text")))
+    is_data = (F.col(LINE_NO) > 1) & (text != F.lit(""))
+    return lines.withColumn("is_data", is_data).withColumn(
+        "fields", F.when(F.col("is_data"), parsing.split_fields(text))
     )
 
 
+def data_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """Distinct lines that carry a record: not the header, not blank once the carriage return is gone.
+
+    Adds ``fields``, the line split on tabs. The split happens before the
+    de-duplication shuffle and travels as a non-key column of it, so later
+    filters on parsed fields read the array instead of re-splitting the line
+    in every predicate the optimizer pushes down.
+    """
+    data = _split(lines).where(F.col("is_data")).drop("is_data")
+    return data.dropDuplicates([FILE, RECEIVED, LINE_NO, LINE]) if distinct else data
+
+
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Every line with ``is_data``, its ``fields`` and, for data lines, the malformed ``reason``."""
+    split = _split(lines)
+    return split.withColumn("reason", F.when(F.col("is_data"), malformed_reason(F.col("fields"))))
+
+
 def malformed_reason(fields: Column) -> Column:
     """'field_count' unless exactly 17 fields, else 'bad_number' if a number fails, else NULL."""
     return F.when(F.size(fields) != parsing.FIELD_COUNT, F.lit("field_count")).when(
