@@ -6,6 +6,8 @@ Storage layout under one ``store`` folder, all append-only:
   ``source_file``, ``line_no`` and the delivery's ``received_at``;
 * ``quarantine/load_id=<id>/``: malformed lines with the reason;
 * ``reports/load_id=<id>/``: per file, lines read, loaded and quarantined;
+* ``read/load_id=<id>/``: the keys of every line the load read, headers
+  and blank lines included;
 * ``ledger/load_id=<id>/``: the deliveries a load committed. Written last,
   it is the commit record: a load that stopped before it is invisible.
 
@@ -93,7 +95,7 @@ def pending_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFram
 
     A delivery older than the one already committed for its file is
     ignored; lines of the committed delivery itself are loaded only if no
-    committed load holds them yet (a delivery may arrive in pieces).
+    committed load read them yet (a delivery may arrive in pieces).
     """
     incoming = dl.latest_delivery_lines(lines)
     ledger = committed_deliveries(spark, store)
@@ -103,27 +105,20 @@ def pending_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFram
     fresh = incoming.join(newest, dl.FILE, "left").where(
         F.col("__committed").isNull() | (F.col(dl.RECEIVED) >= F.col("__committed"))
     ).drop("__committed")
-    loaded = []
-    for part in ("rows", "quarantine"):
-        t = _read(spark, f"{store}/{part}")
-        if t is not None:
-            key = SOURCE if part == "rows" else dl.FILE
-            loaded.append(
-                t.join(ledger.select(dl.FILE, dl.RECEIVED, LOAD).withColumnRenamed(dl.FILE, key),
-                       [key, dl.RECEIVED, LOAD], "left_semi")
-                .select(F.col(key).alias(dl.FILE), dl.RECEIVED, dl.LINE_NO)
-            )
-    for done in loaded:
-        fresh = fresh.join(done, [dl.FILE, dl.RECEIVED, dl.LINE_NO], "left_anti")
-    return fresh
+    read = _read(spark, f"{store}/read")
+    if read is None:
+        return fresh
+    committed = read.join(ledger.select(dl.FILE, dl.RECEIVED, LOAD), [dl.FILE, dl.RECEIVED, LOAD], "left_semi")
+    return fresh.join(committed.select(dl.FILE, dl.RECEIVED, dl.LINE_NO), [dl.FILE, dl.RECEIVED, dl.LINE_NO], "left_anti")
 
 
 def ingest_deliveries(spark: SparkSession, lines: DataFrame, store: str, load_id: str | None = None) -> str | None:
     """Load the pending lines of ``lines`` into ``store``; returns the load id, or None.
 
-    Writes rows, quarantine and the per-file report, then commits the
-    deliveries to the ledger. The pending lines are checkpointed once so the
-    three writes do not recompute the input.
+    Writes rows, quarantine, the per-file report and the keys of the lines
+    read, then commits the deliveries to the ledger. The pending lines are
+    parsed and checkpointed once, so the writes neither recompute the input
+    nor re-parse lines.
     """
     checkpoint_root(spark)
     load_id = load_id or f"load-{uuid.uuid4().hex}"
@@ -142,6 +137,9 @@ def ingest_deliveries(spark: SparkSession, lines: DataFrame, store: str, load_id
         F.count_if(F.col("is_data") & F.col("reason").isNotNull()).alias("quarantined"),
     )
     report.write.mode("errorifexists").parquet(f"{store}/reports/{LOAD}={load_id}")
+    lines_in.select(dl.FILE, dl.RECEIVED, dl.LINE_NO).write.mode("errorifexists").parquet(
+        f"{store}/read/{LOAD}={load_id}"
+    )
     lines_in.select(dl.FILE, dl.RECEIVED).distinct().write.mode("errorifexists").parquet(
         f"{store}/ledger/{LOAD}={load_id}"
     )
