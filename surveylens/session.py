@@ -9,6 +9,7 @@ machine-local disk.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import tempfile
 import uuid
@@ -17,6 +18,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Version of the layout of durable job state; a new layout never resumes an older one.
+STATE_LAYOUT = "v1"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, without a per-context suffix.
@@ -48,9 +52,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, for state that must survive restarts."""
     key = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/surveylens/{job}/{key}"
+    return f"{checkpoint_root(spark)}/surveylens/{STATE_LAYOUT}/{job}/{key}"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job; runs never overwrite each other."""
     return f"{checkpoint_root(spark)}/surveylens/{job}/runs/{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n`` (unchanged if None).
+
+    A streaming query fixes its state-store partitioning from this setting
+    when it first starts, so small keyed state can be given few partitions.
+    """
+    if n is None:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from surveylens.functions.parsing import strip_carriage_return
 from surveylens.plans.ingest import INGEST_SURVEY_FILES_SQL, ingest_deliveries, survey_table
 from surveylens.schema import COHORT, INCOME, MONTH, SURVEY_SCHEMA, YEAR
-from surveylens.session import job_folder
+from surveylens.session import job_folder, shuffle_partitions
 from surveylens.sources import deliveries as dl
 from surveylens.sources.tables import SURVEY_LINES, RESPONDENTS, table_path
 from surveylens.streaming.changelog import append_changes, latest_state
@@ -44,9 +44,13 @@ def single_file_source(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _run(stream_writer, trigger_once: bool):
+def _run(stream_writer, trigger_once: bool, spark: SparkSession | None = None, state_partitions: int | None = None):
     writer = stream_writer.trigger(availableNow=True) if trigger_once else stream_writer
-    query = writer.start()
+    if spark is not None and state_partitions:
+        with shuffle_partitions(spark, state_partitions):
+            query = writer.start()
+    else:
+        query = writer.start()
     if trigger_once:
         query.awaitTermination()
     return query
@@ -63,8 +67,13 @@ def wave_income_stats(
     schema: StructType = SURVEY_SCHEMA,
     trigger_once: bool = True,
     max_files_per_trigger: int | None = None,
+    state_partitions: int = 8,
 ):
-    """Running rows, rows with income and income sum per (year, month, ethnic group)."""
+    """Running rows, rows with income and income sum per (year, month, ethnic group).
+
+    The state holds one entry per (year, month, group), a few thousand at
+    most at any scale, so it is kept in ``state_partitions`` partitions.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -79,7 +88,7 @@ def wave_income_stats(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda changes, batch_id: append_changes(changes, batch_id, output))
     )
-    return _run(writer, trigger_once)
+    return _run(writer, trigger_once, spark, state_partitions)
 
 
 def wave_income_table(spark: SparkSession, output: str) -> DataFrame:
