@@ -99,3 +99,28 @@ def label_variants(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> D
         .where(F.col("matches") == 1)
         .select("variable", "value", "canonical", "n")
     )
+
+
+def canonicalize_labels(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with each misspelt coded value replaced by the one label it normalises to.
+
+    The variant map (one row per distinct misspelling) is computed once and
+    checkpointed, then joined to each coded column; the planner broadcasts it
+    when small. Values that are valid, NULL or match no single label stay.
+    """
+    variants = (
+        label_variants(df, codes, columns)
+        .select("variable", "value", "canonical")
+        .checkpoint(eager=True)
+    )
+    out = df
+    for i, c in enumerate(columns):
+        fix = variants.where(F.col("variable") == F.lit(c)).select(
+            F.col("value").alias(f"__from_{i}"), F.col("canonical").alias(f"__to_{i}")
+        )
+        out = (
+            out.join(fix, out[c] == fix[f"__from_{i}"], "left")
+            .withColumn(c, F.coalesce(F.col(f"__to_{i}"), F.col(c)))
+            .drop(f"__from_{i}", f"__to_{i}")
+        )
+    return out.select(*df.columns)

@@ -447,3 +447,52 @@ def approx_income_deciles_by_cohort(spark: SparkSession, folder: str, cohorts: D
     return q.select(COHORT, F.posexplode("quantiles").alias("pos", "income")).select(
         COHORT, (F.col("pos") + 1).cast("int").alias("decile"), F.col("income").cast("int")
     )
+
+
+def income_gap_by_year(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
+    """Women's mean income relative to men's per cohort and survey year, after cleaning."""
+    means = tabulation.crosstab(
+        _cohorts(spark, folder, cohorts), [COHORT, YEAR], GENDER, "avg", INCOME, GENDERS,
+        ["mean_hombre", "mean_mujer"],
+    )
+    men, women = F.col("mean_hombre"), F.col("mean_mujer")
+    return means.withColumn("ratio", F.when(men != 0, women / men))
+
+
+INCOME_GAP_BY_YEAR_SQL = f"""
+WITH {CLEAN_POPULATIONS_SQL},
+m AS (
+  SELECT etnia, anio,
+         avg(CASE WHEN genero = '1 - Hombre' THEN ingreso_laboral END) AS mean_hombre,
+         avg(CASE WHEN genero = '2 - Mujer' THEN ingreso_laboral END) AS mean_mujer
+  FROM cohorts GROUP BY etnia, anio
+)
+SELECT etnia, anio, mean_hombre, mean_mujer,
+       CASE WHEN mean_hombre <> 0 THEN mean_mujer / mean_hombre END AS ratio
+FROM m
+"""
+
+SCHOOLING = "nivel_de_instruccion"
+
+
+def education_income_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, mean and exact median cleaned income per schooling level in each cohort."""
+    rows = _cohorts(spark, folder, columns=[*ANALYSIS_COLUMNS, SCHOOLING])
+    return rows.groupBy(COHORT, SCHOOLING).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(INCOME).alias("mean_income"),
+        exact_quantile(INCOME, 0.5).alias("median_income"),
+    )
+
+
+EDUCATION_INCOME_PROFILE_SQL = f"""
+WITH {CLEAN_POPULATIONS_SQL.replace("factor_expansion", "factor_expansion, nivel_de_instruccion")},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY etnia, nivel_de_instruccion ORDER BY ingreso_laboral) AS r,
+         count(*) OVER (PARTITION BY etnia, nivel_de_instruccion) AS m
+  FROM cohorts
+)
+SELECT etnia, nivel_de_instruccion, count(*) AS n, avg(ingreso_laboral) AS mean_income,
+       min(CASE WHEN r >= 0.5 * m THEN ingreso_laboral END) AS median_income
+FROM ranked GROUP BY etnia, nivel_de_instruccion
+"""

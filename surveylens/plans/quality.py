@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from surveylens.operators import quality, tabulation
 from surveylens.schema import CODED_COLUMNS, MONTH, PERSON, SURVEY_COLUMNS, YEAR
-from surveylens.session import run_folder
+from surveylens.session import checkpoint_root, run_folder
 from surveylens.sources.tables import category_codes, respondents, write_table
 
 _ALL = ", ".join(SURVEY_COLUMNS)
@@ -122,3 +122,26 @@ VALUE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n FROM respondents GROUP BY {c}"
     for c in CODED_COLUMNS
 )
+
+
+def canonical_respondents(spark: SparkSession, folder: str) -> DataFrame:
+    """The survey table with misspelt coded values replaced by their codebook label."""
+    checkpoint_root(spark)
+    return quality.canonicalize_labels(
+        respondents(spark, folder), category_codes(spark, folder), CODED_COLUMNS
+    )
+
+
+def _canonical_sql() -> str:
+    joins = " ".join(
+        f"LEFT JOIN vm m{i} ON m{i}.variable = '{c}' AND m{i}.value = r.{c}"
+        for i, c in enumerate(CODED_COLUMNS)
+    )
+    index = {c: i for i, c in enumerate(CODED_COLUMNS)}
+    cols = ", ".join(
+        f"coalesce(m{index[c]}.canonical, r.{c}) AS {c}" if c in index else f"r.{c}" for c in SURVEY_COLUMNS
+    )
+    return f"WITH vm AS ({LABEL_VARIANTS_SQL}) SELECT {cols} FROM respondents r {joins}"
+
+
+CANONICAL_RESPONDENTS_SQL = _canonical_sql()

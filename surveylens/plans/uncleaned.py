@@ -9,7 +9,7 @@ Beside each query is SQL stating the same result, compared in the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveylens.operators import segments, tabulation
@@ -408,3 +408,57 @@ INCOME_TEXT_THRESHOLD_ROWS_SQL = (
     "SELECT * FROM respondents WHERE CAST(ingreso_laboral AS DECIMAL(38,18)) >= "
     "CAST('516.6195378181872' AS DECIMAL(38,18))"
 )
+
+# Employment statuses that count as unemployment, as coded.
+UNEMPLOYED = ["7 - Desempleo abierto", "8 - Desempleo oculto"]
+
+
+def unemployment_rate_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey-weighted unemployment rate per province and wave.
+
+    Over rows with an employment status and a positive weight: the weighted
+    share, in percent, of the two unemployment statuses.
+    """
+    w = F.col("factor_expansion")
+    status = F.col("condicion_actividad")
+    counted = respondents(spark, folder).where(status.isNotNull() & w.isNotNull() & (w > 0))
+    return counted.groupBy("provincia", YEAR, "mes").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(w).alias("labour_force"),
+        F.coalesce(F.sum(F.when(status.isin(UNEMPLOYED), w)), F.lit(0.0)).alias("unemployed"),
+    ).withColumn("rate_pct", F.lit(100.0) * F.col("unemployed") / F.col("labour_force"))
+
+
+UNEMPLOYMENT_RATE_BY_PROVINCE_SQL = """
+SELECT provincia, anio, mes, count(*) AS rows, sum(factor_expansion) AS labour_force,
+       coalesce(sum(CASE WHEN condicion_actividad IN ('7 - Desempleo abierto', '8 - Desempleo oculto')
+                         THEN factor_expansion END), 0.0) AS unemployed,
+       100.0 * coalesce(sum(CASE WHEN condicion_actividad IN ('7 - Desempleo abierto', '8 - Desempleo oculto')
+                                 THEN factor_expansion END), 0.0) / sum(factor_expansion) AS rate_pct
+FROM respondents
+WHERE condicion_actividad IS NOT NULL AND factor_expansion > 0
+GROUP BY provincia, anio, mes
+"""
+
+
+def weighted_gender_shares(spark: SparkSession, folder: str, raw_cohorts: DataFrame | None = None) -> DataFrame:
+    """Gender shares of each of the two largest ethnic groups, estimated with the survey weights.
+
+    Rows without a positive weight represent nobody and are left out.
+    """
+    w = F.col("factor_expansion")
+    rows = _given(raw_cohorts, lambda: pop.raw_cohorts(respondents(spark, folder)))
+    weighted = rows.where(w.isNotNull() & (w > 0)).groupBy(COHORT, GENDER).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(w).alias("population")
+    )
+    total = F.sum("population").over(Window.partitionBy(COHORT))
+    return weighted.withColumn("pct", F.lit(100.0) * F.col("population") / total)
+
+
+WEIGHTED_GENDER_SHARES_SQL = f"""
+WITH {RAW_POPULATIONS_SQL}
+SELECT etnia, genero, count(*) AS n, sum(factor_expansion) AS population,
+       100.0 * sum(factor_expansion) / sum(sum(factor_expansion)) OVER (PARTITION BY etnia) AS pct
+FROM raw_cohorts WHERE factor_expansion > 0
+GROUP BY etnia, genero
+"""
