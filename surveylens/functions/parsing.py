@@ -15,10 +15,10 @@ from surveylens.schema import SURVEY_SCHEMA
 
 FIELD_COUNT = len(SURVEY_SCHEMA.fields)
 
-# Accepted spellings of numbers in delivered files.
-INTEGER_PATTERN = r"^-?[0-9]+$"  # optional minus sign and digits, leading zeros allowed
-ID_PATTERN = r"^[0-9]{1,26}$"  # a person id has at most 26 digits
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"  # a plain decimal number
+# Accepted spellings of numbers in delivered files, each captured whole as group 1.
+INTEGER_PATTERN = r"^(-?[0-9]+)$"  # optional minus sign and digits, leading zeros allowed
+ID_PATTERN = r"^([0-9]{1,26})$"  # a person id has at most 26 digits
+DECIMAL_PATTERN = r"^(-?[0-9]+(\.[0-9]+)?)$"  # a plain decimal number
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -36,19 +36,30 @@ def field(fields: Column, position: int) -> Column:
     return F.nullif(F.get(fields, position), F.lit(""))
 
 
+def raw_field(fields: Column, position: int) -> Column:
+    """Field ``position`` (0-based) as written, '' when empty, NULL when missing."""
+    return F.get(fields, position)
+
+
+def _matched(text: Column, pattern: str) -> Column:
+    # The whole text when it matches, else '' (which no cast accepts); the text is
+    # referenced once, so an inlined filter evaluates it once.
+    return F.regexp_extract(text, pattern, 1)
+
+
 def parse_integer(text: Column) -> Column:
-    """An INT from optional minus sign and digits; NULL if malformed or out of range."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(IntegerType()))
+    """An INT from optional minus sign and digits; NULL if malformed, empty or out of range."""
+    return _matched(text, INTEGER_PATTERN).try_cast(IntegerType())
 
 
 def parse_person_id(text: Column) -> Column:
     """A DECIMAL(26,0) person id from up to 26 digits; NULL otherwise."""
-    return F.when(text.rlike(ID_PATTERN), text.try_cast(DecimalType(26, 0)))
+    return _matched(text, ID_PATTERN).try_cast(DecimalType(26, 0))
 
 
 def parse_decimal(text: Column) -> Column:
     """A DOUBLE from a plain decimal number; NULL otherwise."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(DoubleType()))
+    return _matched(text, DECIMAL_PATTERN).try_cast(DoubleType())
 
 
 def parser_for(dtype: DataType):
@@ -66,20 +77,41 @@ def parser_for(dtype: DataType):
 def typed_fields(fields: Column) -> list[Column]:
     """The 17 survey columns bound by position from an array of text fields."""
     return [
-        parser_for(f.dataType)(field(fields, i)).alias(f.name)
+        (field(fields, i) if isinstance(f.dataType, StringType) else parser_for(f.dataType)(raw_field(fields, i))).alias(f.name)
         for i, f in enumerate(SURVEY_SCHEMA.fields)
     ]
 
 
+def _kind(dtype: DataType) -> str:
+    if isinstance(dtype, DecimalType):
+        return "id"
+    if isinstance(dtype, IntegerType):
+        return "int"
+    if isinstance(dtype, DoubleType):
+        return "decimal"
+    return "text"
+
+
+# How each of the 17 fields parses, in schema order.
+FIELD_KINDS = [_kind(f.dataType) for f in SURVEY_SCHEMA.fields]
+
+
 def has_bad_number(fields: Column) -> Column:
-    """True when a non-empty numeric field fails to parse."""
-    checks = []
-    for i, f in enumerate(SURVEY_SCHEMA.fields):
-        if isinstance(f.dataType, StringType):
-            continue
-        text = field(fields, i)
-        checks.append(text.isNotNull() & parser_for(f.dataType)(text).isNull())
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
-    return out
+    """True when a non-empty numeric field fails to parse.
+
+    One higher-order ``exists`` over the fields paired with their kinds, so
+    the array is referenced once even where the optimizer inlines it.
+    """
+    kinds = F.array(*[F.lit(k) for k in FIELD_KINDS])
+
+    def bad(pair: Column) -> Column:
+        text, kind = pair["text"], pair["kind"]
+        present = text.isNotNull() & (text != F.lit(""))
+        return (
+            F.when(kind == "id", present & parse_person_id(text).isNull())
+            .when(kind == "int", present & parse_integer(text).isNull())
+            .when(kind == "decimal", present & parse_decimal(text).isNull())
+            .otherwise(F.lit(False))
+        )
+
+    return F.exists(F.arrays_zip(fields.alias("text"), kinds.alias("kind")), bad)

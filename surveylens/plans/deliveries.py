@@ -90,8 +90,8 @@ def late_wave_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the latest deliveries whose year and month differ from their file's wave."""
     data = dl.data_lines(dl.latest_delivery_lines(survey_lines(spark, folder), distinct=False))
     fields = F.col("fields")
-    year = parsing.parse_integer(parsing.field(fields, 1))
-    month = parsing.parse_integer(parsing.field(fields, 2))
+    year = parsing.parse_integer(parsing.raw_field(fields, 1))
+    month = parsing.parse_integer(parsing.raw_field(fields, 2))
     file_year, file_month = dl.file_wave(F.col(dl.FILE))
     out = data.select(
         dl.FILE,
@@ -101,8 +101,10 @@ def late_wave_rows(spark: SparkSession, folder: str) -> DataFrame:
         file_year.alias("file_anio"),
         file_month.alias("file_mes"),
     )
-    same = F.col("anio").eqNullSafe(F.col("file_anio")) & F.col("mes").eqNullSafe(F.col("file_mes"))
-    return out.where(F.col("anio").isNull() | F.col("mes").isNull() | ~same)
+    # NULL year or month, or a different wave; each parsed value is read once.
+    same_year = F.coalesce(F.col("anio") == F.col("file_anio"), F.lit(False))
+    same_month = F.coalesce(F.col("mes") == F.col("file_mes"), F.lit(False))
+    return out.where(~(same_year & same_month))
 
 
 LATE_WAVE_ROWS_SQL = f"""

@@ -58,15 +58,14 @@ def _split(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
-    """Distinct lines that carry a record: not the header, not blank once the carriage return is gone.
+    """Lines that carry a record: not the header, not blank once the carriage return is gone.
 
-    Adds ``fields``, the line split on tabs. The split happens before the
-    de-duplication shuffle and travels as a non-key column of it, so later
-    filters on parsed fields read the array instead of re-splitting the line
-    in every predicate the optimizer pushes down.
+    With ``distinct``, repeated identical lines of a delivery count once; they
+    are dropped before parsing, so every distinct line is split once. Adds
+    ``fields``, the line split on tabs.
     """
-    data = _split(lines).where(F.col("is_data")).drop("is_data")
-    return data.dropDuplicates([FILE, RECEIVED, LINE_NO, LINE]) if distinct else data
+    source = distinct_lines(lines) if distinct else lines
+    return _split(source).where(F.col("is_data")).drop("is_data")
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
