@@ -90,6 +90,8 @@ def describe_columns(df: DataFrame) -> DataFrame:
 def exact_quantile(col: str, q: float) -> Column:
     """The smallest value v with at least ``q * n`` values <= v (no interpolation).
 
+    Spark returns it as DOUBLE; callers cast it back to the column's type.
+
     Spark's ``percentile_disc`` keeps a value-to-count map per group, so its
     memory grows with the distinct values of ``col``, not with the rows.
     """

@@ -228,7 +228,7 @@ def segment_income_profile(spark: SparkSession, folder: str, cohorts: DataFrame
         F.avg(x).alias("mean_income"),
         F.stddev_samp(x).alias("stddev_income"),
         F.min(x).alias("min_income"),
-        exact_quantile(INCOME, 0.5).alias("median_income"),
+        exact_quantile(INCOME, 0.5).cast("int").alias("median_income"),
         F.max(x).alias("max_income"),
     )
 
@@ -481,7 +481,7 @@ def education_income_profile(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy(COHORT, SCHOOLING).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(INCOME).alias("mean_income"),
-        exact_quantile(INCOME, 0.5).alias("median_income"),
+        exact_quantile(INCOME, 0.5).cast("int").alias("median_income"),
     )
 
 

@@ -58,13 +58,40 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, sorted(data, key=repr)
 
 
+DUCK_TYPES = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+    "TIMESTAMP": "timestamp",
+    "VARCHAR[]": "array<string>",
+}
+
+
+def duck_type(t: str) -> str:
+    t = str(t)
+    if t.startswith("DECIMAL"):
+        return t.lower().replace(" ", "")
+    return DUCK_TYPES.get(t, t)
+
+
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     rel = duck(folder).sql(sql)
     data = [tuple(_value(x) for x in r) for r in rel.fetchall()]
     return list(rel.columns), sorted(data, key=repr)
 
 
+def assert_same_types(df, folder: str, sql: str) -> None:
+    rel = duck(folder).sql(sql)
+    want = [(c, duck_type(t)) for c, t in zip(rel.columns, rel.types)]
+    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    assert got == want, (got, want)
+
+
 def assert_same(df, folder: str, sql: str) -> None:
+    assert_same_types(df, folder, sql)
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(folder, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
