@@ -108,8 +108,15 @@ def pending_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFram
     read = _read(spark, f"{store}/read")
     if read is None:
         return fresh
-    committed = read.join(ledger.select(dl.FILE, dl.RECEIVED, LOAD), [dl.FILE, dl.RECEIVED, LOAD], "left_semi")
-    return fresh.join(committed.select(dl.FILE, dl.RECEIVED, dl.LINE_NO), [dl.FILE, dl.RECEIVED, dl.LINE_NO], "left_anti")
+    # Only the manifest of the deliveries being loaded matters; restrict it to
+    # them before the anti-join so its shuffle does not grow with history.
+    touched = fresh.select(dl.FILE, dl.RECEIVED).distinct()
+    committed = (
+        read.join(ledger.select(dl.FILE, dl.RECEIVED, LOAD), [dl.FILE, dl.RECEIVED, LOAD], "left_semi")
+        .join(touched, [dl.FILE, dl.RECEIVED], "left_semi")
+        .select(dl.FILE, dl.RECEIVED, dl.LINE_NO)
+    )
+    return fresh.join(committed, [dl.FILE, dl.RECEIVED, dl.LINE_NO], "left_anti")
 
 
 def ingest_deliveries(spark: SparkSession, lines: DataFrame, store: str, load_id: str | None = None) -> str | None:
