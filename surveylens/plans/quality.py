@@ -9,7 +9,6 @@ checkpoint directory and return the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from surveylens.operators import quality, tabulation
 from surveylens.schema import CODED_COLUMNS, MONTH, PERSON, SURVEY_COLUMNS, YEAR

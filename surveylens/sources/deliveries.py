@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveylens.functions import parsing
-from surveylens.schema import SURVEY_COLUMNS
 
 FILE = "file_name"
 LINE_NO = "line_no"
@@ -99,5 +98,3 @@ def file_wave(file_name: Column) -> tuple[Column, Column]:
         F.when(month != "", month.cast("int")),
     )
 
-
-SURVEY_FIELDS = SURVEY_COLUMNS
