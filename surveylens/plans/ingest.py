@@ -34,7 +34,7 @@ from pyspark.sql.utils import AnalysisException
 from surveylens.schema import SURVEY_COLUMNS
 from surveylens.session import checkpoint_root, job_folder
 from surveylens.sources import deliveries as dl
-from surveylens.sources.tables import survey_lines
+from surveylens.sources.tables import survey_lines, write_tables
 from surveylens.plans.deliveries import LATEST_DATA_LINES_SQL, TYPED_SELECT_SQL, BAD_NUMBER_SQL
 
 LOAD = "load_id"
@@ -134,19 +134,22 @@ def ingest_deliveries(spark: SparkSession, lines: DataFrame, store: str, load_id
         return None
     data = lines_in.where(F.col("is_data"))
     good = data.where(F.col("reason").isNull())
-    rows = dl.typed_records(good, F.col(dl.FILE).alias(SOURCE), dl.LINE_NO, dl.RECEIVED)
-    rows.write.mode("errorifexists").parquet(f"{store}/rows/{LOAD}={load_id}")
-    bad = data.where(F.col("reason").isNotNull()).select(dl.FILE, dl.RECEIVED, dl.LINE_NO, "reason", dl.LINE)
-    bad.write.mode("errorifexists").parquet(f"{store}/quarantine/{LOAD}={load_id}")
+    bad = data.where(F.col("reason").isNotNull())
     report = lines_in.groupBy(dl.FILE, dl.RECEIVED).agg(
         F.count(F.lit(1)).alias("lines_read"),
         F.count_if(F.col("is_data") & F.col("reason").isNull()).alias("loaded"),
         F.count_if(F.col("is_data") & F.col("reason").isNotNull()).alias("quarantined"),
     )
-    report.write.mode("errorifexists").parquet(f"{store}/reports/{LOAD}={load_id}")
-    lines_in.select(dl.FILE, dl.RECEIVED, dl.LINE_NO).write.mode("errorifexists").parquet(
-        f"{store}/read/{LOAD}={load_id}"
+    part = f"{LOAD}={load_id}"
+    write_tables(
+        {
+            f"{store}/rows/{part}": dl.typed_records(good, F.col(dl.FILE).alias(SOURCE), dl.LINE_NO, dl.RECEIVED),
+            f"{store}/quarantine/{part}": bad.select(dl.FILE, dl.RECEIVED, dl.LINE_NO, "reason", dl.LINE),
+            f"{store}/reports/{part}": report,
+            f"{store}/read/{part}": lines_in.select(dl.FILE, dl.RECEIVED, dl.LINE_NO),
+        }
     )
+    # The ledger entry commits the load; it is written only after the rest.
     lines_in.select(dl.FILE, dl.RECEIVED).distinct().write.mode("errorifexists").parquet(
         f"{store}/ledger/{LOAD}={load_id}"
     )

@@ -5,7 +5,8 @@ new run folder under the session's checkpoint directory by default) and
 returns its main table. The population the answers share is written once
 and read back, which cuts the lineage: every answer starts from those files
 instead of re-reading and re-cleaning the raw survey, and a lost executor
-recomputes at most one answer.
+recomputes at most one answer. The answers are independent, so they are
+written as concurrent jobs.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from surveylens.plans import cleaned, populations as pop, profile, uncleaned
 from surveylens.plans.sql import CLEAN_POPULATIONS_SQL, RAW_POPULATIONS_SQL
 from surveylens.schema import ANALYSIS_COLUMNS, AREA, COHORT, INCOME, URBAN
 from surveylens.session import run_folder
-from surveylens.sources.tables import respondents, write_table
+from surveylens.sources.tables import respondents, write_table, write_tables
 
 
 def clean_survey(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -32,16 +33,20 @@ def clean_survey(spark: SparkSession, folder: str, output: str | None = None) ->
     """
     out = output or run_folder(spark, "clean_survey")
     raw = respondents(spark, folder)
-    write_table(uncleaned.row_counts(spark, folder), f"{out}/row_counts")
-    write_table(uncleaned.top_income_values(spark, folder), f"{out}/top_income_values")
     valid = write_table(pop.valid(raw), f"{out}/valid")
-    clean = write_table(trim_outliers(valid, INCOME, pop.SIGMAS), f"{out}/clean")
-    write_table(profile.income_summary(spark, folder, valid=valid), f"{out}/income_summary")
-    write_table(profile.income_histogram(spark, folder, valid=valid), f"{out}/income_histogram")
-    write_table(profile.low_income_outliers(spark, folder, valid=valid), f"{out}/low_income_outliers")
-    write_table(profile.high_income_outliers(spark, folder, valid=valid), f"{out}/high_income_outliers")
-    write_table(profile.outlier_tail_profiles(spark, folder, valid=valid), f"{out}/outlier_tail_profiles")
-    return clean
+    written = write_tables(
+        {
+            f"{out}/row_counts": uncleaned.row_counts(spark, folder),
+            f"{out}/top_income_values": uncleaned.top_income_values(spark, folder),
+            f"{out}/clean": trim_outliers(valid, INCOME, pop.SIGMAS),
+            f"{out}/income_summary": profile.income_summary(spark, folder, valid=valid),
+            f"{out}/income_histogram": profile.income_histogram(spark, folder, valid=valid),
+            f"{out}/low_income_outliers": profile.low_income_outliers(spark, folder, valid=valid),
+            f"{out}/high_income_outliers": profile.high_income_outliers(spark, folder, valid=valid),
+            f"{out}/outlier_tail_profiles": profile.outlier_tail_profiles(spark, folder, valid=valid),
+        }
+    )
+    return written[f"{out}/clean"]
 
 
 CLEAN_SURVEY_SQL = f"""
@@ -72,10 +77,10 @@ def cohort_report(spark: SparkSession, folder: str, output: str | None = None) -
     """
     out = output or run_folder(spark, "cohort_report")
     clean = clean_survey(spark, folder, f"{out}/preparation")
-    write_table(cleaned.ethnicity_ranking(spark, folder, clean=clean), f"{out}/ethnicity_ranking")
     cohorts = write_table(keep_top_categories(clean, COHORT, pop.COHORT_COUNT), f"{out}/cohorts")
-    for name, answer in COHORT_ANSWERS.items():
-        write_table(answer(spark, folder, cohorts=cohorts), f"{out}/{name}")
+    answers = {f"{out}/{name}": answer(spark, folder, cohorts=cohorts) for name, answer in COHORT_ANSWERS.items()}
+    answers[f"{out}/ethnicity_ranking"] = cleaned.ethnicity_ranking(spark, folder, clean=clean)
+    write_tables(answers)
     return cohorts
 
 
@@ -113,13 +118,12 @@ def raw_cohort_report(spark: SparkSession, folder: str, output: str | None = Non
     """
     out = output or run_folder(spark, "raw_cohort_report")
     raw = respondents(spark, folder)
-    write_table(uncleaned.raw_ethnicity_ranking(spark, folder, raw=raw), f"{out}/raw_ethnicity_ranking")
     cohorts = write_table(pop.raw_cohorts(raw), f"{out}/raw_cohorts")
-    for name, answer in RAW_COHORT_ANSWERS.items():
-        write_table(answer(spark, folder, raw_cohorts=cohorts), f"{out}/{name}")
     urban = cohorts.where(F.col(AREA) == F.lit(URBAN))
-    for name, answer in URBAN_ANSWERS.items():
-        write_table(answer(spark, folder, urban=urban), f"{out}/{name}")
+    answers = {f"{out}/raw_ethnicity_ranking": uncleaned.raw_ethnicity_ranking(spark, folder, raw=raw)}
+    answers.update({f"{out}/{name}": answer(spark, folder, raw_cohorts=cohorts) for name, answer in RAW_COHORT_ANSWERS.items()})
+    answers.update({f"{out}/{name}": answer(spark, folder, urban=urban) for name, answer in URBAN_ANSWERS.items()})
+    write_tables(answers)
     return cohorts
 
 

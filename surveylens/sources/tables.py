@@ -48,3 +48,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_tables(tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+    """Write several independent tables at once, as concurrent Spark jobs.
+
+    Each answer of a report is a small job over the same written population;
+    submitting them together keeps the executors busy instead of paying each
+    job's scheduling latency in turn. Returns the tables read back, by path.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {path: pool.submit(write_table, df, path) for path, df in tables.items()}
+        return {path: f.result() for path, f in futures.items()}
