@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from surveylens.schema import SURVEY_COLUMNS
-from surveylens.session import checkpoint_root, job_folder
+from surveylens.session import checkpoint_root, input_fingerprint, job_folder
 from surveylens.sources import deliveries as dl
-from surveylens.sources.tables import survey_lines, write_tables
+from surveylens.sources.tables import SURVEY_LINES, survey_lines, table_path, write_tables
 from surveylens.plans.deliveries import LATEST_DATA_LINES_SQL, TYPED_SELECT_SQL, BAD_NUMBER_SQL
 
 LOAD = "load_id"
@@ -159,10 +159,13 @@ def ingest_deliveries(spark: SparkSession, lines: DataFrame, store: str, load_id
 def ingest_survey_files(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Load the delivered survey files into the typed survey table and return it.
 
-    ``store`` defaults to a folder keyed by the input under the session's
-    checkpoint directory, so running the job again resumes that store.
+    ``store`` defaults to a folder under the session's checkpoint directory
+    keyed by the input and its files' size and modification time, so running
+    the job again over the same files resumes that store.
     """
-    store = store or job_folder(spark, "ingest_survey_files", folder)
+    if store is None:
+        lines_path = table_path(folder, SURVEY_LINES)
+        store = job_folder(spark, "ingest_survey_files", lines_path, input_fingerprint(spark, lines_path))
     ingest_deliveries(spark, survey_lines(spark, folder), store)
     return survey_table(spark, store)
 

@@ -55,6 +55,23 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/surveylens/{STATE_LAYOUT}/{job}/{key}"
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Count, total size and latest modification time of the files at ``path``.
+
+    Read through Spark's file-metadata source without opening the files, so
+    state kept for one input is never resumed for a replaced one.
+    """
+    from pyspark.sql import functions as F
+
+    meta = (
+        spark.read.format("binaryFile")
+        .load(path)
+        .agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"))
+        .first()
+    )
+    return "/".join(str(v) for v in meta)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job; runs never overwrite each other."""
     return f"{checkpoint_root(spark)}/surveylens/{job}/runs/{uuid.uuid4().hex}"

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from surveylens.functions.parsing import strip_carriage_return
 from surveylens.plans.ingest import INGEST_SURVEY_FILES_SQL, ingest_deliveries, survey_table
 from surveylens.schema import COHORT, INCOME, MONTH, SURVEY_SCHEMA, YEAR
-from surveylens.session import job_folder, shuffle_partitions
+from surveylens.session import input_fingerprint, job_folder, shuffle_partitions
 from surveylens.sources import deliveries as dl
 from surveylens.sources.tables import SURVEY_LINES, RESPONDENTS, table_path
 from surveylens.streaming.changelog import append_changes, latest_state
@@ -107,7 +107,7 @@ def wave_income_table(spark: SparkSession, output: str) -> DataFrame:
 def stream_wave_income_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Running respondent counts and mean income per wave and ethnic group, as rows arrive."""
     source = single_file_source(table_path(folder, RESPONDENTS))
-    base = job_folder(spark, "stream_wave_income_stats", source)
+    base = job_folder(spark, "stream_wave_income_stats", source, input_fingerprint(spark, source))
     wave_income_stats(spark, source, f"{base}/changes", f"{base}/checkpoint")
     return wave_income_table(spark, f"{base}/changes")
 
@@ -176,7 +176,7 @@ def delivery_counts_table(spark: SparkSession, output: str) -> DataFrame:
 def stream_delivery_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running line counts per delivery file as raw lines arrive, noting re-deliveries."""
     source = single_file_source(table_path(folder, SURVEY_LINES))
-    base = job_folder(spark, "stream_delivery_line_counts", source)
+    base = job_folder(spark, "stream_delivery_line_counts", source, input_fingerprint(spark, source))
     delivery_line_counts(spark, source, f"{base}/changes", f"{base}/checkpoint")
     return delivery_counts_table(spark, f"{base}/changes")
 
@@ -209,7 +209,7 @@ def ingest_stream(
 def stream_ingest_survey_files(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest survey deliveries continuously and return the current survey table."""
     source = single_file_source(table_path(folder, SURVEY_LINES))
-    base = job_folder(spark, "stream_ingest_survey_files", source)
+    base = job_folder(spark, "stream_ingest_survey_files", source, input_fingerprint(spark, source))
     ingest_stream(spark, source, f"{base}/store", f"{base}/checkpoint")
     return survey_table(spark, f"{base}/store")
 
