@@ -133,8 +133,8 @@ def histogram(
     Closed bins count a value on an inner edge in both neighbours; half-open
     bins hold ``lower <= x < upper`` except the last, which is closed. If
     ``lo == hi`` there is a single bin. ``lo``/``hi`` default to the data's
-    min and max. With ``by``, bins are counted per group; ``groups`` lists
-    the groups to report (default: those present).
+    min and max. With ``by``, bins are counted per group (NULL keys are a
+    group); ``groups`` lists the groups to report (default: those present).
 
     Each row is placed by arithmetic (its bin and, at most, both neighbours),
     so the pass costs O(1) per row whatever the number of bins, and the
@@ -166,13 +166,17 @@ def histogram(
     b = F.col("__b")
     v = F.col("__x")
     upper_ok = (v <= edge(b + 1)) if closed else ((v < edge(b + 1)) | ((b == nbins - 1) & (v <= hi)))
+    keys = [f"__group_{i}" for i in range(len(by))]
     counts = (
         placed.where((v >= edge(b)) & upper_ok)
-        .groupBy(*by, (b + 1).alias("bin"))
+        .groupBy(*[F.col(k).alias(r) for k, r in zip(by, keys)], (b + 1).alias("__bin"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    if groups is None:
-        groups = values.select(*by).distinct() if by else values.agg(F.count(F.lit(1)).alias("__n")).where("__n > 0").select()
+    if groups is None and by:
+        groups = values.select(*by).distinct()
+    elif groups is None:
+        # One row when there is any value, none otherwise.
+        groups = values.agg(F.count(F.lit(1)).alias("__n")).where("__n > 0").select()
     grid = groups.select(*by, F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))
     grid = grid.select(
         *by,
@@ -180,6 +184,9 @@ def histogram(
         edge(F.col("bin") - 1).alias("lower"),
         edge(F.col("bin")).alias("upper"),
     )
-    return grid.join(counts, on=[*by, "bin"], how="left").select(
-        *by, "bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).alias("n")
+    match = grid["bin"] == counts["__bin"]
+    for k, r in zip(by, keys):
+        match = match & grid[k].eqNullSafe(counts[r])
+    return grid.join(counts, match, "left").select(
+        *[grid[k] for k in by], "bin", "lower", "upper", F.coalesce(counts["n"], F.lit(0)).alias("n")
     )

@@ -48,7 +48,9 @@ def _cohorts(
 
 
 def _gender_table(df: DataFrame, rows: list[str], agg: str, measure: str | None = None) -> DataFrame:
-    return tabulation.crosstab(df, rows, GENDER, agg, measure, GENDERS, PIVOT_NAMES)
+    # Ordered by the row keys, NULLs first; the sort runs over the few aggregated rows.
+    table = tabulation.crosstab(df, rows, GENDER, agg, measure, GENDERS, PIVOT_NAMES)
+    return table.orderBy(*[F.asc_nulls_first(r) for r in rows])
 
 
 def ethnicity_ranking(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> DataFrame:

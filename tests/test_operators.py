@@ -182,3 +182,9 @@ def test_value_counts_include_null(spark):
     df = spark.createDataFrame([("A", None, 1), ("A", "x", 1), (None, "x", 1)], SCHEMA)
     out = {(r.column_name, r.value): r.n for r in tabulation.value_counts(df, ["g", "c"]).collect()}
     assert out == {("g", "A"): 2, ("g", None): 1, ("c", None): 1, ("c", "x"): 2}
+
+
+def test_histogram_per_group_keeps_null_groups_and_empty_bins(spark):
+    df = spark.createDataFrame([("A", "a", 0), ("A", "a", 10), (None, "b", 5)], SCHEMA)
+    rows = profiling.histogram(df, "x", bins=2, closed=False, by=["g"]).collect()
+    assert {(r.g, r.bin): r.n for r in rows} == {("A", 1): 1, ("A", 2): 1, (None, 1): 0, (None, 2): 1}
