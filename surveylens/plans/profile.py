@@ -248,14 +248,25 @@ HIGH_INCOME_OUTLIERS_SQL = _OUTLIERS_SQL.format(condition="ingreso_laboral > upp
 def top_high_outliers(spark: SparkSession, folder: str, cap: int = HIGH_OUTLIER_DISPLAY_CAP) -> DataFrame:
     """High outliers, largest income first, up to ``cap`` rows, with their place.
 
-    The limit is part of the question; Spark runs it as a per-partition top-k
-    followed by one bounded merge, and numbers only those rows.
+    The limit is part of the question. Counting the outliers per income value
+    (one row per distinct income) gives the lowest income the first ``cap``
+    rows reach; only rows at or above it enter the ordered top-k, so its
+    single merge task sees about ``cap`` rows however many outliers exist.
     """
     high = high_income_outliers(spark, folder)
+    per_income = high.groupBy(INCOME).agg(F.count(F.lit(1)).alias("n"))
+    running = Window.orderBy(F.desc(INCOME)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cutoff = (
+        per_income.withColumn("through", F.sum("n").over(running))
+        .where(F.col("through") >= cap)
+        .agg(F.max(INCOME))
+        .scalar()
+    )
+    candidates = high.where(cutoff.isNull() | (F.col(INCOME) >= cutoff))
     order = [F.desc(INCOME), F.asc_nulls_first("id_persona")] + [
         F.asc_nulls_first(c) for c in ANALYSIS_COLUMNS if c not in (INCOME, "id_persona")
     ]
-    top = high.orderBy(*order).limit(cap)
+    top = candidates.orderBy(*order).limit(cap)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *ANALYSIS_COLUMNS)
 
 

@@ -85,3 +85,18 @@ def test_share_labels_use_the_cohort_as_denominator(spark, small_survey):
     rows = {(r.etnia, r.genero): (r.n, r.label) for r in uncleaned.share_percent_labels(spark, small_survey).collect()}
     assert rows[(INDIGENA, W)] == (7, "53.85%")
     assert rows[(INDIGENA, None)] == (6, "46.15%")
+
+
+def test_top_high_outliers_cutoff_matches_brute_force(spark, scratch_dir):
+    # Made-up incomes: many ordinary values and a tail with ties at the cap boundary.
+    incomes = [100] * 200 + [5000, 5000, 4000, 4000, 4000, 3500, 3500, 3000]
+    rows = [person(id_persona=Decimal(i), etnia=MESTIZO, ingreso_laboral=v) for i, v in enumerate(incomes)]
+    write_respondents(spark, scratch_dir, rows)
+    from surveylens.plans import profile
+
+    high = [r for r in profile.high_income_outliers(spark, scratch_dir).collect()]
+    ordered = sorted(high, key=lambda r: (-r.ingreso_laboral, r.id_persona))
+    for cap in (1, 3, 4, 5, 100):
+        got = profile.top_high_outliers(spark, scratch_dir, cap=cap).orderBy("position").collect()
+        assert [r.position for r in got] == list(range(1, min(cap, len(ordered)) + 1))
+        assert [int(r.id_persona) for r in got] == [int(r.id_persona) for r in ordered[:cap]]
