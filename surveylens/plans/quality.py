@@ -9,6 +9,7 @@ checkpoint directory and return the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveylens.operators import quality, tabulation
 from surveylens.schema import CODED_COLUMNS, MONTH, PERSON, SURVEY_COLUMNS, YEAR
@@ -58,16 +59,18 @@ GROUP BY id_persona, anio, mes HAVING count(*) >= 2
 def invalid_category_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine rows whose coded values are missing from the codebook.
 
-    Writes the rows that pass to ``<output>/valid`` and the quarantined rows,
-    with the names of their invalid columns, to ``<output>/quarantine``;
-    returns the quarantine table.
+    One pass over the survey writes every row, with the names of its invalid
+    columns, partitioned by ``quarantined``: the rows that pass land in
+    ``<output>/quarantined=false`` and the quarantined ones apart in
+    ``<output>/quarantined=true``. Returns the quarantined rows, read back
+    from their partition alone.
     """
     output = output or run_folder(spark, "invalid_category_rows")
-    good, bad = quality.split_by_codebook(
+    marked = quality.flag_invalid_columns(
         respondents(spark, folder), category_codes(spark, folder), CODED_COLUMNS
-    )
-    write_table(good, f"{output}/valid")
-    return write_table(bad, f"{output}/quarantine")
+    ).withColumn("quarantined", F.size("bad_columns") > 0)
+    checked = write_table(marked, output, partition_by=["quarantined"])
+    return checked.where(F.col("quarantined").cast("boolean")).select(*SURVEY_COLUMNS, "bad_columns")
 
 
 def _invalid_sql() -> str:
