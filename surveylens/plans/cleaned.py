@@ -13,7 +13,7 @@ tables registered as views; the tests compare the two on DuckDB.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveylens.operators import segments, tabulation
@@ -498,3 +498,76 @@ SELECT etnia, nivel_de_instruccion, count(*) AS n, avg(ingreso_laboral) AS mean_
        min(CASE WHEN r >= 0.5 * m THEN ingreso_laboral END) AS median_income
 FROM ranked GROUP BY etnia, nivel_de_instruccion
 """
+
+
+def weighted_income_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact survey-weighted income deciles of each cohort after cleaning.
+
+    Decile d is the smallest income whose cumulative weight (rows with a
+    positive weight, incomes ascending) reaches d/10 of the cohort's total
+    weight. Weights are summed per distinct income first, so the running
+    sum runs over one row per income value, not over the rows.
+    """
+    w = F.col(WEIGHT)
+    rows = _cohorts(spark, folder, columns=[*ANALYSIS_COLUMNS, WEIGHT]).where(w.isNotNull() & (w > 0))
+    per_income = rows.groupBy(COHORT, INCOME).agg(F.sum(w).alias("weight"))
+    running = Window.partitionBy(COHORT).orderBy(INCOME).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = per_income.select(
+        COHORT,
+        INCOME,
+        F.sum("weight").over(running).alias("through"),
+        F.sum("weight").over(Window.partitionBy(COHORT)).alias("total"),
+    )
+    reached = cumulative.select("*", F.explode(F.sequence(F.lit(1), F.lit(9))).alias("decile")).where(
+        F.col("through") >= F.col("decile") / F.lit(10.0) * F.col("total")
+    )
+    return reached.groupBy(COHORT, "decile").agg(F.min(INCOME).alias("income"))
+
+
+WEIGHTED_INCOME_DECILES_SQL = f"""
+WITH {CLEAN_POPULATIONS_SQL},
+w AS (SELECT etnia, ingreso_laboral AS x, sum(factor_expansion) AS weight
+      FROM cohorts WHERE factor_expansion > 0 GROUP BY etnia, ingreso_laboral),
+c AS (SELECT etnia, x,
+             sum(weight) OVER (PARTITION BY etnia ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS through,
+             sum(weight) OVER (PARTITION BY etnia) AS total
+      FROM w),
+d AS (SELECT DISTINCT c.etnia, CAST(t.decile AS INTEGER) AS decile FROM c, range(1, 10) t(decile))
+SELECT d.etnia, d.decile, min(c.x) AS income
+FROM d JOIN c ON c.etnia = d.etnia AND c.through >= d.decile / 10.0 * c.total
+GROUP BY d.etnia, d.decile
+"""
+
+AGE = "edad"
+
+
+def age_band_income_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, mean and exact median cleaned income per ten-year age band, cohort and gender.
+
+    Bands start at 15 (15-24, 25-34, ...); a NULL age is its own band.
+    """
+    rows = _cohorts(spark, folder, columns=[*ANALYSIS_COLUMNS, AGE])
+    start = F.lit(15) + F.lit(10) * F.floor((F.col(AGE) - F.lit(15)) / F.lit(10)).cast("int")
+    band = F.concat(start.cast("string"), F.lit("-"), (start + F.lit(9)).cast("string"))
+    return rows.withColumn("age_band", band).groupBy(COHORT, GENDER, "age_band").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(INCOME).alias("mean_income"),
+        exact_quantile(INCOME, 0.5).cast("int").alias("median_income"),
+    )
+
+
+AGE_BAND_INCOME_PROFILE_SQL = f"""
+WITH {CLEAN_POPULATIONS_SQL.replace("factor_expansion", "factor_expansion, edad")},
+b AS (
+  SELECT *, CAST(15 + 10 * floor((edad - 15) / 10) AS INTEGER) AS band_start FROM cohorts
+),
+l AS (SELECT *, CAST(band_start AS VARCHAR) || '-' || CAST(band_start + 9 AS VARCHAR) AS age_band FROM b),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY etnia, genero, age_band ORDER BY ingreso_laboral) AS r,
+         count(*) OVER (PARTITION BY etnia, genero, age_band) AS m
+  FROM l
+)
+SELECT etnia, genero, age_band, count(*) AS n, avg(ingreso_laboral) AS mean_income,
+       min(CASE WHEN r >= 0.5 * m THEN ingreso_laboral END) AS median_income
+FROM ranked GROUP BY etnia, genero, age_band
+"""

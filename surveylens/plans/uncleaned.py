@@ -462,3 +462,41 @@ SELECT etnia, genero, count(*) AS n, sum(factor_expansion) AS population,
 FROM raw_cohorts WHERE factor_expansion > 0
 GROUP BY etnia, genero
 """
+
+
+def wave_response_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Income non-response per survey wave and province.
+
+    The unemployed have no labour income by design, so the rate counts only
+    the other respondents (NULL status included): how many of them lack an
+    income, in percent; NULL when a group has none of them.
+    """
+    status, x = F.col("condicion_actividad"), F.col(INCOME)
+    expected = status.isNull() | ~status.isin(UNEMPLOYED)
+    out = respondents(spark, folder).groupBy(YEAR, "mes", "provincia").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(expected).alias("expected_income_rows"),
+        F.count_if(expected & x.isNull()).alias("missing_income"),
+    )
+    return out.withColumn(
+        "non_response_pct",
+        F.when(F.col("expected_income_rows") > 0, F.lit(100.0) * F.col("missing_income") / F.col("expected_income_rows")),
+    )
+
+
+WAVE_RESPONSE_RATES_SQL = """
+SELECT anio, mes, provincia, count(*) AS rows,
+       count(*) FILTER (WHERE condicion_actividad IS NULL
+                        OR condicion_actividad NOT IN ('7 - Desempleo abierto', '8 - Desempleo oculto')) AS expected_income_rows,
+       count(*) FILTER (WHERE (condicion_actividad IS NULL
+                        OR condicion_actividad NOT IN ('7 - Desempleo abierto', '8 - Desempleo oculto'))
+                        AND ingreso_laboral IS NULL) AS missing_income,
+       CASE WHEN count(*) FILTER (WHERE condicion_actividad IS NULL
+                        OR condicion_actividad NOT IN ('7 - Desempleo abierto', '8 - Desempleo oculto')) > 0
+            THEN 100.0 * count(*) FILTER (WHERE (condicion_actividad IS NULL
+                        OR condicion_actividad NOT IN ('7 - Desempleo abierto', '8 - Desempleo oculto'))
+                        AND ingreso_laboral IS NULL)
+                 / count(*) FILTER (WHERE condicion_actividad IS NULL
+                        OR condicion_actividad NOT IN ('7 - Desempleo abierto', '8 - Desempleo oculto')) END AS non_response_pct
+FROM respondents GROUP BY anio, mes, provincia
+"""
