@@ -29,9 +29,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from surveylens.schema import SURVEY_COLUMNS
+from surveylens.schema import SURVEY_COLUMNS, SURVEY_SCHEMA
 from surveylens.session import checkpoint_root, input_fingerprint, job_folder
 from surveylens.sources import deliveries as dl
 from surveylens.sources.tables import SURVEY_LINES, survey_lines, table_path, write_tables
@@ -80,11 +81,7 @@ def quarantine_table(spark: SparkSession, store: str) -> DataFrame | None:
     return bad.join(current_deliveries(ledger), [dl.FILE, dl.RECEIVED, LOAD], "left_semi")
 
 
-def _table_schema():
-    from pyspark.sql import types as T
-
-    from surveylens.schema import SURVEY_SCHEMA
-
+def _table_schema() -> T.StructType:
     return T.StructType(
         [*SURVEY_SCHEMA.fields, T.StructField(SOURCE, T.StringType()), T.StructField(dl.LINE_NO, T.LongType())]
     )

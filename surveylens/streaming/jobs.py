@@ -26,17 +26,7 @@ from surveylens.sources import deliveries as dl
 from surveylens.sources.tables import SURVEY_LINES, RESPONDENTS, table_path
 from surveylens.streaming.changelog import append_changes, latest_state
 
-LINES_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "file_name", "type": "string", "nullable": True, "metadata": {}},
-            {"name": "line_no", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "line", "type": "string", "nullable": True, "metadata": {}},
-            {"name": "received_at", "type": "timestamp", "nullable": True, "metadata": {}},
-        ],
-    }
-)
+LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, received_at TIMESTAMP"
 
 
 def single_file_source(path: str) -> str:
