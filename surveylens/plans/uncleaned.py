@@ -500,3 +500,52 @@ SELECT anio, mes, provincia, count(*) AS rows,
                         OR condicion_actividad NOT IN ('7 - Desempleo abierto', '8 - Desempleo oculto')) END AS non_response_pct
 FROM respondents GROUP BY anio, mes, provincia
 """
+
+
+def panel_income_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Income change of people interviewed again, between consecutive waves.
+
+    Records are first reduced to one row per (person, wave) with the mean of
+    their non-NULL incomes, so each person holds at most one row per wave;
+    the window that pairs consecutive waves then runs over those few rows,
+    even for an id repeated across a large share of the table. Rows without
+    id, year or month are left out; a wave without an income gives NULLs.
+    """
+    waves = (
+        respondents(spark, folder)
+        .where(F.col(PERSON).isNotNull() & F.col(YEAR).isNotNull() & F.col("mes").isNotNull())
+        .groupBy(PERSON, YEAR, "mes")
+        .agg(F.avg(INCOME).alias("mean_income"))
+    )
+    order = Window.partitionBy(PERSON).orderBy(YEAR, "mes")
+    paired = waves.select(
+        PERSON,
+        F.lag(YEAR).over(order).alias("from_anio"),
+        F.lag("mes").over(order).alias("from_mes"),
+        F.col(YEAR).alias("to_anio"),
+        F.col("mes").alias("to_mes"),
+        F.lag("mean_income").over(order).alias("from_income"),
+        F.col("mean_income").alias("to_income"),
+    )
+    return paired.where(F.col("from_anio").isNotNull()).withColumn(
+        "change", F.col("to_income") - F.col("from_income")
+    )
+
+
+PANEL_INCOME_CHANGES_SQL = """
+WITH w AS (
+  SELECT id_persona, anio, mes, avg(ingreso_laboral) AS mean_income FROM respondents
+  WHERE id_persona IS NOT NULL AND anio IS NOT NULL AND mes IS NOT NULL
+  GROUP BY id_persona, anio, mes
+),
+p AS (
+  SELECT id_persona,
+         lag(anio) OVER (PARTITION BY id_persona ORDER BY anio, mes) AS from_anio,
+         lag(mes) OVER (PARTITION BY id_persona ORDER BY anio, mes) AS from_mes,
+         anio AS to_anio, mes AS to_mes,
+         lag(mean_income) OVER (PARTITION BY id_persona ORDER BY anio, mes) AS from_income,
+         mean_income AS to_income
+  FROM w
+)
+SELECT *, to_income - from_income AS change FROM p WHERE from_anio IS NOT NULL
+"""
