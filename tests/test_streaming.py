@@ -48,3 +48,14 @@ def test_stream_ingest_upserts_redelivered_files(spark, scratch_dir):
     from surveylens.plans.ingest import survey_table
 
     assert sorted(int(r.id_persona) for r in survey_table(spark, store).collect()) == [3]
+
+
+def test_wave_stats_over_several_micro_batches(spark, scratch_dir):
+    source, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for part, values in enumerate([(10, 20), (30,), (None, 40)]):
+        rows = [person(anio=2018, mes=6, etnia="1 - Indígena", ingreso_laboral=v) for v in values]
+        spark.createDataFrame(rows, SURVEY_SCHEMA).coalesce(1).write.parquet(f"{source}/part={part}")
+    jobs.wave_income_stats(spark, f"{source}/*", out, ckpt, max_files_per_trigger=1)
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 3
+    row = jobs.wave_income_table(spark, out).first()
+    assert (row.rows, row.income_rows, row.mean_income) == (5, 4, 25.0)
