@@ -23,7 +23,7 @@ from surveylens.plans import populations as pop
 from surveylens.schema import ANALYSIS_COLUMNS, INCOME, NUMERIC_COLUMNS, SURVEY_COLUMNS
 from surveylens.sources.tables import respondents
 
-# The largest number of high outliers listed, as the original analysis displayed them.
+# How many of the largest high outliers the listing shows.
 HIGH_OUTLIER_DISPLAY_CAP = 504742
 
 
