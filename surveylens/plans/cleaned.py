@@ -571,3 +571,72 @@ SELECT etnia, genero, age_band, count(*) AS n, avg(ingreso_laboral) AS mean_inco
        min(CASE WHEN r >= 0.5 * m THEN ingreso_laboral END) AS median_income
 FROM ranked GROUP BY etnia, genero, age_band
 """
+
+
+def occupation_income_ladder(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
+    """Rows, mean and exact median cleaned income per occupation group within each cohort.
+
+    ``rank`` orders each cohort's occupation groups by mean income, highest
+    first, ties by occupation ascending with NULL first.
+    """
+    stats = _cohorts(spark, folder, cohorts).groupBy(COHORT, OCCUPATION).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(INCOME).alias("mean_income"),
+        exact_quantile(INCOME, 0.5).cast("int").alias("median_income"),
+    )
+    ladder = Window.partitionBy(COHORT).orderBy(F.desc("mean_income"), F.asc_nulls_first(OCCUPATION))
+    return stats.withColumn("rank", F.row_number().over(ladder))
+
+
+OCCUPATION_INCOME_LADDER_SQL = f"""
+WITH {CLEAN_POPULATIONS_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY etnia, grupo_ocupacion ORDER BY ingreso_laboral) AS r,
+         count(*) OVER (PARTITION BY etnia, grupo_ocupacion) AS m
+  FROM cohorts
+),
+s AS (
+  SELECT etnia, grupo_ocupacion, count(*) AS n, avg(ingreso_laboral) AS mean_income,
+         min(CASE WHEN r >= 0.5 * m THEN ingreso_laboral END) AS median_income
+  FROM ranked GROUP BY etnia, grupo_ocupacion
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY etnia ORDER BY mean_income DESC, grupo_ocupacion ASC NULLS FIRST) AS INTEGER) AS rank
+FROM s
+"""
+
+PROVINCE = "provincia"
+
+
+def province_income_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cleaned income per province and year, with the change from the province's previous year.
+
+    Over all clean rows (every ethnic group). The previous year is the
+    province's latest earlier year present; NULL provinces and years are
+    groups of their own, and a NULL year has no previous one.
+    """
+    clean = pop.clean(respondents(spark, folder), [*ANALYSIS_COLUMNS, PROVINCE])
+    yearly = clean.groupBy(PROVINCE, YEAR).agg(F.count(F.lit(1)).alias("n"), F.avg(INCOME).alias("mean_income"))
+    earlier = Window.partitionBy(PROVINCE).orderBy(F.asc_nulls_first(YEAR))
+    previous = F.when(F.col(YEAR).isNotNull(), F.lag("mean_income").over(earlier))
+    previous_year = F.when(F.col(YEAR).isNotNull(), F.lag(YEAR).over(earlier))
+    return yearly.select(
+        PROVINCE,
+        YEAR,
+        "n",
+        "mean_income",
+        F.when(previous_year.isNotNull(), F.col("mean_income") - previous).alias("change"),
+    )
+
+
+PROVINCE_INCOME_TREND_SQL = f"""
+WITH {CLEAN_POPULATIONS_SQL.replace("factor_expansion", "factor_expansion, provincia")},
+y AS (SELECT provincia, anio, count(*) AS n, avg(ingreso_laboral) AS mean_income FROM clean GROUP BY provincia, anio),
+l AS (
+  SELECT *, lag(anio) OVER (PARTITION BY provincia ORDER BY anio ASC NULLS FIRST) AS prev_year,
+         lag(mean_income) OVER (PARTITION BY provincia ORDER BY anio ASC NULLS FIRST) AS prev_income
+  FROM y
+)
+SELECT provincia, anio, n, mean_income,
+       CASE WHEN anio IS NOT NULL AND prev_year IS NOT NULL THEN mean_income - prev_income END AS change
+FROM l
+"""
