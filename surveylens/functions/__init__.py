@@ -1 +1 @@
-"""Column-level functions: delivery parsing and label formatting."""
+"""Column-level functions: parsing delivered fields and formatting labels."""
