@@ -60,3 +60,61 @@ def test_crosstab_with_known_values_is_one_aggregation(spark):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert "Pivot" not in optimized
     assert len(re.findall(r"Aggregate \[etnia#\d+, area#\d+\]", optimized)) == 1
+
+
+WINDOWED = [
+    cleaned.ethnicity_ranking,
+    cleaned.occupation_ranking,
+    cleaned.occupation_shares_by_segment,
+    cleaned.segment_top_occupation,
+    cleaned.above_mean_by_occupation,
+    cleaned.weighted_income_deciles,
+    cleaned.occupation_income_ladder,
+    cleaned.province_income_trend,
+    uncleaned.raw_urban_occupation_ranking,
+    uncleaned.panel_income_changes,
+    uncleaned.province_ethnicity_shares,
+    profile.top_high_outliers,
+]
+
+_FIRST_BELOW_WINDOW = re.compile(
+    r"(HashAggregate|SortAggregate|ObjectHashAggregate|TakeOrderedAndProject|GlobalLimit|Scan parquet|FileScan)"
+)
+
+
+def _inputs_of_windows(plan: str) -> list[str]:
+    """For each Window node, the first aggregate, limit or scan below it."""
+    lines = plan.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Window [" not in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        for below in lines[i + 1:]:
+            if len(below) - len(below.lstrip(" :+-")) <= depth:
+                break
+            m = _FIRST_BELOW_WINDOW.search(below)
+            if m:
+                found.append(m.group(1))
+                break
+    return found
+
+
+@pytest.mark.parametrize("query", WINDOWED, ids=lambda q: q.__name__)
+def test_windows_run_over_aggregated_or_bounded_rows(spark, query):
+    df = query(spark, data_dir("sf0.001"))
+    df.collect()
+    inputs = _inputs_of_windows(df._jdf.queryExecution().executedPlan().toString())
+    assert inputs, "expected a window in the plan"
+    assert all(kind not in ("Scan parquet", "FileScan") for kind in inputs), inputs
+
+
+def test_window_check_sees_a_window_over_raw_rows(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/respondents.parquet")
+    df = raw.select("etnia", F.avg("ingreso_laboral").over(Window.partitionBy("etnia")).alias("m"))
+    df.collect()
+    inputs = _inputs_of_windows(df._jdf.queryExecution().executedPlan().toString())
+    assert any(kind in ("Scan parquet", "FileScan") for kind in inputs), inputs
