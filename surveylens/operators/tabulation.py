@@ -19,6 +19,9 @@ def frequencies(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
 
     Output: ``*by, col, n, position`` where position is the 1-based place by
     ``n`` descending, ties broken by the value ascending with NULL first.
+    The positions are numbered over the counts, one row per distinct value;
+    without ``by`` that numbering runs in one task, so ``col`` should be a
+    category, not an identifier.
     """
     counts = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("n"))
     order = Window.partitionBy(*by).orderBy(F.desc("n"), F.asc_nulls_first(col))
