@@ -100,3 +100,10 @@ def test_top_high_outliers_cutoff_matches_brute_force(spark, scratch_dir):
         got = profile.top_high_outliers(spark, scratch_dir, cap=cap).orderBy("position").collect()
         assert [r.position for r in got] == list(range(1, min(cap, len(ordered)) + 1))
         assert [int(r.id_persona) for r in got] == [int(r.id_persona) for r in ordered[:cap]]
+
+
+def test_command_line_runs_a_job(spark, small_survey, scratch_dir, capsys):
+    from surveylens.__main__ import main
+
+    assert main(["dedup_respondents", small_survey, "--output", f"{scratch_dir}/cli"]) == 0
+    assert "dedup_respondents: 45 rows" in capsys.readouterr().out
