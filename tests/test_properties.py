@@ -22,7 +22,7 @@ rows_strategy = st.lists(
     max_size=40,
 )
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 def frame(spark, rows, partitions=3):
