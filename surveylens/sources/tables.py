@@ -47,7 +47,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The known schema also reads back an empty result, which has no files to infer from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_tables(tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
