@@ -6,18 +6,22 @@ and digests that are cheap to store and to compare between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylens.llm import (
+    languages,
     licenses,
     near_duplicates,
+    personal_data,
     quality_rules,
     repeated_lines,
     source_mixing,
+    toxicity,
     vector_search,
     word_pieces,
 )
+from surveylens.llm.joins import broadcast_if_small
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +80,51 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     found = licenses.scan_licenses(_documents(spark, folder))
     names = F.array_sort(F.array_distinct(F.col("notices.license"))).alias("licenses")
     return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), names, "notices")
+
+
+def _fold(folds: int) -> Column:
+    """The part of the data that a document belongs to, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each text, learned from three quarters of the documents."""
+    documents = _documents(spark, folder)
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    model = languages.train(documents.where(~held_out).select("text", "lang"))
+    judged = languages.identify(documents.select("doc_id", "text", held_out.alias("held_out")), model)
+    return judged.select(
+        "doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("similarity").alias("score"), "accepted"
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each text is, learned from four fifths of the labelled documents."""
+    documents = _documents(spark, folder).select("doc_id", "text")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(_fold(5) != 0)
+    model = toxicity.train(documents.join(broadcast_if_small(labels), "doc_id").select("text", "toxic"))
+    scored = toxicity.score_toxicity(documents.withColumn("held_out", held_out), model)
+    predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), predicted)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses and numbers of persons in each text: counts and places.
+
+    The counts and the digest cover what the rules find, ``spans`` what the tagger adds too.
+    """
+    documents = _documents(spark, folder).select("doc_id", "text")
+    found = personal_data.find_personal_data(documents, personal_data.train(documents))
+    by_rule = F.filter("personal_data", lambda s: s["by_rule"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans")
+    )
