@@ -12,9 +12,11 @@ import functools
 import heapq
 import os
 import re
+from array import array
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +25,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Latin letters; where no piece joins one to another character, texts are split there.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-# Encoded text parts that each Python worker remembers.
-CACHED_PARTS = 600_000
+# Encoded text parts and checked pairs of pieces that each Python worker remembers,
+# some 250 bytes each.
+CACHED_PARTS, CACHED_PAIRS = 300_000, 100_000
 
 
 @dataclass(frozen=True)
@@ -208,7 +211,7 @@ class Encoder:
                         break
                     fit = fits.get((last, piece))
                     if fit is None:
-                        if len(fits) >= CACHED_PARTS:
+                        if len(fits) >= CACHED_PAIRS:
                             fits.clear()
                         fit = fits[last, piece] = keeps_apart(last, piece, self.vocabulary)
                     if fit:
@@ -253,7 +256,12 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model)
-        return pa.array([encoder.encode(t or "") for t in texts.to_pylist()], pa.list_(pa.int32()))
+        # One flat array holds the ids of a batch; lists of numbers would take many times as much.
+        ids, ends = array("i"), array("i", [0])
+        for text in texts:
+            ids.extend(encoder.encode(text.as_py() or ""))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(ids, np.int32)))
 
     return documents.withColumn("piece_ids", encoded("text"))
 
@@ -264,6 +272,6 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         vocabulary = load_vocabulary(model)
-        return pa.array([decode(i or [], vocabulary) for i in ids.to_pylist()], pa.string())
+        return pa.array((decode(i.as_py() or [], vocabulary) for i in ids), pa.string())
 
     return encoded.withColumn("decoded_text", decoded("piece_ids"))
