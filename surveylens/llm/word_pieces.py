@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -237,7 +238,7 @@ def _encoder(model: bytes) -> Encoder:
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
     """The text of piece ids, without the space put before the first word."""
-    text = b"".join([vocabulary.surfaces[k] for k in ids]).decode("utf-8", "replace")
+    text = b"".join(map(vocabulary.surfaces.__getitem__, ids)).decode("utf-8", "replace")
     return text.removeprefix(" ")
 
 
@@ -272,6 +273,7 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         vocabulary = load_vocabulary(model)
-        return pa.array((decode(i.as_py() or [], vocabulary) for i in ids), pa.string())
+        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+        return pa.array((decode(values[a:b].tolist(), vocabulary) for a, b in pairwise(ends)), pa.string())
 
     return encoded.withColumn("decoded_text", decoded("piece_ids"))
