@@ -116,7 +116,8 @@ def train(documents: DataFrame) -> dict[str, np.ndarray] | None:
             windows, tags = [], []
             for text in batch.column("text").to_pylist():
                 found, failed = rule_spans(text)
-                failed = [s for s in failed if s[2] - s[1] >= 7]
+                # A phone number is no failed card number.
+                failed = [s for s in failed if s[2] - s[1] >= 7 and not any(a <= s[1] + 1 and s[2] <= b for _, a, b in found)]
                 for start in _windows(text):
                     end = start + WINDOW
                     cut = any(a < start < b or a < end < b for _, a, b in found)
