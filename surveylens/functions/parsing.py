@@ -16,9 +16,10 @@ from surveylens.schema import SURVEY_SCHEMA
 FIELD_COUNT = len(SURVEY_SCHEMA.fields)
 
 # Accepted spellings of numbers in delivered files, each captured whole as group 1.
-INTEGER_PATTERN = r"^(-?[0-9]+)$"  # optional minus sign and digits, leading zeros allowed
-ID_PATTERN = r"^([0-9]{1,26})$"  # a person id has at most 26 digits
-DECIMAL_PATTERN = r"^(-?[0-9]+(\.[0-9]+)?)$"  # a plain decimal number
+# They end in \z because $ would also match before a final line terminator.
+INTEGER_PATTERN = r"^(-?[0-9]+)\z"  # optional minus sign and digits, leading zeros allowed
+ID_PATTERN = r"^([0-9]{1,26})\z"  # a person id has at most 26 digits
+DECIMAL_PATTERN = r"^(-?[0-9]+(\.[0-9]+)?)\z"  # a plain decimal number
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -62,6 +63,20 @@ def parse_decimal(text: Column) -> Column:
     return _matched(text, DECIMAL_PATTERN).try_cast(DoubleType())
 
 
+def plain_decimal(x: Column) -> Column:
+    """A DOUBLE as the shortest decimal that reads back as the same number, without an exponent."""
+    text = x.cast("string")
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z", k) for k in range(1, 5)
+    )
+    digits = F.concat(whole, F.regexp_replace(fraction, r"0+\z", ""))
+    places = exponent.try_cast("int")
+    rest = F.substring(digits, places + 2, F.length(digits))
+    large = F.concat(F.rpad(digits, places + 1, "0"), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits)
+    return F.when(places.isNull(), text).otherwise(F.concat(sign, F.when(places >= 0, large).otherwise(small)))
+
+
 def parser_for(dtype: DataType):
     if isinstance(dtype, DecimalType):
         return parse_person_id

@@ -8,11 +8,14 @@ unpivoted from that one row, never computed by one scan per column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surveylens.functions.parsing import plain_decimal
+
 
 def moments(x: Column) -> list[Column]:
     """Count, mean, sample standard deviation, min and max of ``x``."""
@@ -49,39 +52,37 @@ def null_counts(df: DataFrame) -> DataFrame:
     return _unpivot_structs(row, structs)
 
 
-def _as_text(x: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.DecimalType) and dtype.scale == 0:
-        return x.cast(T.DecimalType(dtype.precision, 0)).cast("string")
-    return x.cast("string")
-
-
 def describe_columns(df: DataFrame) -> DataFrame:
     """Per column: n, mean, sample stddev (numeric columns only), min and max as text.
 
     Numbers compare numerically and text by code point; extremes are written
     as plain digits for integers and ids and as the shortest round-tripping
-    decimal for doubles.
+    decimal for doubles. Numbers and text are aggregated apart, since extremes
+    of text would keep all of them out of the faster hash aggregation.
     """
+    is_number = [isinstance(f.dataType, T.NumericType) for f in df.schema.fields]
+    parts = [[f for f, n in zip(df.schema.fields, is_number) if n == kind] for kind in (True, False)]
+    return reduce(DataFrame.union, [_described(df, fields) for fields in parts if fields])
+
+
+def _described(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
     aggs: list[Column] = []
     structs: list[Column] = []
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         x = F.col(f.name)
         numeric = isinstance(f.dataType, T.NumericType)
-        aggs.append(F.count(x).alias(f"n{i}"))
-        aggs.append(F.min(x).alias(f"lo{i}"))
-        aggs.append(F.max(x).alias(f"hi{i}"))
+        as_text = plain_decimal if isinstance(f.dataType, T.DoubleType) else lambda c: c.cast("string")
+        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
         if numeric:
-            xd = x.cast("double")
-            aggs.append(F.avg(xd).alias(f"m{i}"))
-            aggs.append(F.stddev_samp(xd).alias(f"s{i}"))
+            aggs += [F.avg(x.cast("double")).alias(f"m{i}"), F.stddev_samp(x.cast("double")).alias(f"s{i}")]
         structs.append(
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.col(f"n{i}").alias("n"),
                 (F.col(f"m{i}") if numeric else F.lit(None).cast("double")).alias("mean"),
                 (F.col(f"s{i}") if numeric else F.lit(None).cast("double")).alias("stddev"),
-                _as_text(F.col(f"lo{i}"), f.dataType).alias("min_value"),
-                _as_text(F.col(f"hi{i}"), f.dataType).alias("max_value"),
+                as_text(F.col(f"lo{i}")).alias("min_value"),
+                as_text(F.col(f"hi{i}")).alias("max_value"),
             )
         )
     return _unpivot_structs(df.agg(*aggs), structs)
@@ -136,9 +137,8 @@ def histogram(
     min and max. With ``by``, bins are counted per group (NULL keys are a
     group); ``groups`` lists the groups to report (default: those present).
 
-    Each row is placed by arithmetic (its bin and, at most, both neighbours),
-    so the pass costs O(1) per row whatever the number of bins, and the
-    per-bin counts are reduced map-side.
+    Rows are counted per value first; each value is then placed by arithmetic
+    (its bin and, at most, both neighbours).
     """
     x = F.col(col).cast("double")
     values = df.where(F.col(col).isNotNull())
@@ -146,38 +146,38 @@ def histogram(
         stats = values.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
         lo = stats.select("lo").scalar() if lo is None else lo
         hi = stats.select("hi").scalar() if hi is None else hi
-    lo = lo.cast("double")
-    hi = hi.cast("double")
-    nbins = F.when(lo == hi, F.lit(1)).otherwise(F.lit(bins))
-    width = (hi - lo) / F.lit(float(bins))
+    # As columns, the ends of the range are looked up once and not in every expression.
+    ends = [lo.cast("double").alias("__lo"), hi.cast("double").alias("__hi")]
+    low, high = F.col("__lo"), F.col("__hi")
+    nbins = F.when(low == high, F.lit(1)).otherwise(F.lit(bins))
+    width = (high - low) / F.lit(float(bins))
 
     def edge(i: Column) -> Column:
-        return F.when(i >= nbins, hi).otherwise(lo + i.cast("double") * width)
+        return F.when(i >= nbins, high).otherwise(low + i.cast("double") * width)
 
-    guess = F.least(
-        F.greatest(F.floor(F.try_divide(x - lo, width)), F.lit(0)), nbins - 1
-    ).cast("int")
+    v, b = F.col("__x"), F.col("__b")
+    guess = F.least(F.greatest(F.floor(F.try_divide(v - low, width)), F.lit(0)), nbins - 1).cast("int")
     guess = F.coalesce(guess, F.lit(0))
-    candidates = F.array(guess - 1, guess, guess + 1)
     placed = (
-        values.select(*by, x.alias("__x"), F.explode(candidates).alias("__b"))
-        .where((F.col("__b") >= 0) & (F.col("__b") < nbins))
+        values.groupBy(*by, x.alias("__x"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .select("*", *ends)
+        .select("*", F.explode(F.array(guess - 1, guess, guess + 1)).alias("__b"))
+        .where((b >= 0) & (b < nbins))
     )
-    b = F.col("__b")
-    v = F.col("__x")
-    upper_ok = (v <= edge(b + 1)) if closed else ((v < edge(b + 1)) | ((b == nbins - 1) & (v <= hi)))
+    upper_ok = (v <= edge(b + 1)) if closed else ((v < edge(b + 1)) | ((b == nbins - 1) & (v <= high)))
     keys = [f"__group_{i}" for i in range(len(by))]
     counts = (
         placed.where((v >= edge(b)) & upper_ok)
         .groupBy(*[F.col(k).alias(r) for k, r in zip(by, keys)], (b + 1).alias("__bin"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("__n").alias("n"))
     )
     if groups is None and by:
         groups = values.select(*by).distinct()
     elif groups is None:
         # One row when there is any value, none otherwise.
         groups = values.agg(F.count(F.lit(1)).alias("__n")).where("__n > 0").select()
-    grid = groups.select(*by, F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))
+    grid = groups.select(*by, *ends).select("*", F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))
     grid = grid.select(
         *by,
         F.col("bin"),

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from surveylens.functions.labels import normalize_label
 from surveylens.operators.tabulation import value_counts
+from surveylens.session import run_folder
+from surveylens.sources.tables import write_table
+
 
 def duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Every distinct row occurring at least twice (NULL equal to NULL), with its count."""
@@ -65,16 +68,6 @@ def flag_invalid_columns(
     return out.withColumn(name, F.array_compact(F.array(*checks))).drop(*helpers)
 
 
-def split_by_codebook(
-    df: DataFrame, codes: DataFrame, columns: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """(rows whose coded values are all in the codebook, the others with ``bad_columns``)."""
-    marked = flag_invalid_columns(df, codes, columns)
-    bad = marked.where(F.size("bad_columns") > 0)
-    good = marked.where(F.size("bad_columns") == 0).drop("bad_columns")
-    return good, bad
-
-
 def label_variants(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Values that are not codebook labels but normalise to exactly one label of their column.
 
@@ -105,13 +98,13 @@ def canonicalize_labels(df: DataFrame, codes: DataFrame, columns: Sequence[str])
     """``df`` with each misspelt coded value replaced by the one label it normalises to.
 
     The variant map (one row per distinct misspelling) is computed once and
-    checkpointed, then joined to each coded column; the planner broadcasts it
-    when small. Values that are valid, NULL or match no single label stay.
+    written, so the planner knows its size: while it is small, every column is
+    repaired in the scan stage and no row of ``df`` is shuffled. Values that are
+    valid, NULL or match no single label stay.
     """
-    variants = (
-        label_variants(df, codes, columns)
-        .select("variable", "value", "canonical")
-        .checkpoint(eager=True)
+    variants = write_table(
+        label_variants(df, codes, columns).select("variable", "value", "canonical"),
+        run_folder(df.sparkSession, "label_variants"),
     )
     out = df
     for i, c in enumerate(columns):

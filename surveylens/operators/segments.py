@@ -19,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Copies of a row that one array repeats at most.
+REPEAT_BLOCK = 100_000
+
 
 def top_categories(df: DataFrame, col: str, n: int = 2) -> DataFrame:
     """The ``n`` most frequent non-NULL values of ``col`` (count ties: smaller value first)."""
@@ -67,21 +70,33 @@ def rows_at_group_max(
 ) -> DataFrame:
     """Every row whose ``col`` equals its group's maximum; ties and copies all kept.
 
-    NULL group keys form groups of their own. The join also matches on the
-    value itself, so a sort-merge fallback spreads a large group over many tasks.
+    NULL group keys form groups of their own. Equal rows are counted before
+    anything is shuffled, and those at the maximum are repeated by their count
+    afterwards. Select the columns you need first: all of them tell rows apart.
     """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    tops = _at_group_max(counted, df, col, by, small)
+    # Blocks bound the size of the arrays that repeat a row.
+    blocks = F.explode(F.sequence(F.lit(0), F.floor((F.col("__copies") - 1) / REPEAT_BLOCK)))
+    left = F.col("__copies") - F.col("__block") * REPEAT_BLOCK
+    copies = F.explode(F.array_repeat(F.lit(1), F.least(left, F.lit(REPEAT_BLOCK)).cast("int")))
+    return tops.withColumn("__block", blocks).withColumn("__copy", copies).select(*df.columns)
+
+
+def _at_group_max(rows: DataFrame, df: DataFrame, col: str, by: Sequence[str], small: bool) -> DataFrame:
+    """The ``rows`` whose ``col`` is the maximum of their group in ``df``."""
     stats = group_statistic(df, by, F.max(col), "__max")
     if small:
         stats = F.broadcast(stats)
-    cond = _join_condition(df, stats, by) & (df[col] == stats["__max"])
-    return df.join(stats, cond, "left_semi")
+    return rows.join(stats, _join_condition(rows, stats, by) & (rows[col] == stats["__max"]), "left_semi")
 
 
 def distinct_at_group_max(
     df: DataFrame, col: str, by: Sequence[str], attribute: str, small: bool = False
 ) -> DataFrame:
     """The distinct ``attribute`` values among the rows at their group's maximum."""
-    return rows_at_group_max(df, col, by, small).select(*by, attribute).distinct()
+    distinct = df.select(*by, attribute, col).distinct()
+    return _at_group_max(distinct, df, col, by, small).select(*by, attribute).distinct()
 
 
 def with_group_mean(

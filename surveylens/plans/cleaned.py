@@ -154,8 +154,8 @@ FROM cohorts c JOIN tops t
 
 def top_earner_industry(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Occupation and industry of every top earner per segment, copies and ties kept."""
-    rows = segments.rows_at_group_max(_cohorts(spark, folder, cohorts), INCOME, SEGMENT)
-    return rows.select(*SEGMENT, OCCUPATION, INDUSTRY)
+    earners = _cohorts(spark, folder, cohorts).select(*SEGMENT, OCCUPATION, INDUSTRY, INCOME)
+    return segments.rows_at_group_max(earners, INCOME, SEGMENT).drop(INCOME)
 
 
 TOP_EARNER_INDUSTRY_SQL = f"""

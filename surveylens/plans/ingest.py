@@ -30,28 +30,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from surveylens.schema import SURVEY_COLUMNS, SURVEY_SCHEMA
-from surveylens.session import checkpoint_root, input_fingerprint, job_folder
+from surveylens.session import resumable_folder, run_folder
 from surveylens.sources import deliveries as dl
-from surveylens.sources.tables import SURVEY_LINES, survey_lines, table_path, write_tables
+from surveylens.sources.tables import (
+    SURVEY_LINES,
+    read_if_written,
+    survey_lines,
+    table_path,
+    write_table,
+    write_tables,
+)
 from surveylens.plans.deliveries import LATEST_DATA_LINES_SQL, TYPED_SELECT_SQL, BAD_NUMBER_SQL
 
 LOAD = "load_id"
 SOURCE = "source_file"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def committed_deliveries(spark: SparkSession, store: str) -> DataFrame | None:
     """The ledger: one row per delivery a load committed."""
-    return _read(spark, f"{store}/ledger")
+    return read_if_written(spark, f"{store}/ledger")
 
 
 def current_deliveries(ledger: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def current_deliveries(ledger: DataFrame) -> DataFrame:
 def survey_table(spark: SparkSession, store: str) -> DataFrame:
     """The typed survey table: rows of each file's latest committed delivery."""
     ledger = committed_deliveries(spark, store)
-    rows = _read(spark, f"{store}/rows")
+    rows = read_if_written(spark, f"{store}/rows")
     if ledger is None or rows is None:
         return spark.createDataFrame([], _table_schema())
     current = current_deliveries(ledger).withColumnRenamed(dl.FILE, SOURCE)
@@ -75,7 +74,7 @@ def survey_table(spark: SparkSession, store: str) -> DataFrame:
 def quarantine_table(spark: SparkSession, store: str) -> DataFrame | None:
     """Malformed lines of each file's latest committed delivery."""
     ledger = committed_deliveries(spark, store)
-    bad = _read(spark, f"{store}/quarantine")
+    bad = read_if_written(spark, f"{store}/quarantine")
     if ledger is None or bad is None:
         return None
     return bad.join(current_deliveries(ledger), [dl.FILE, dl.RECEIVED, LOAD], "left_semi")
@@ -102,7 +101,7 @@ def pending_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFram
     fresh = incoming.join(newest, dl.FILE, "left").where(
         F.col("__committed").isNull() | (F.col(dl.RECEIVED) >= F.col("__committed"))
     ).drop("__committed")
-    read = _read(spark, f"{store}/read")
+    read = read_if_written(spark, f"{store}/read")
     if read is None:
         return fresh
     # Only the manifest of the deliveries being loaded matters; restrict it to
@@ -121,12 +120,11 @@ def ingest_deliveries(spark: SparkSession, lines: DataFrame, store: str, load_id
 
     Writes rows, quarantine, the per-file report and the keys of the lines
     read, then commits the deliveries to the ledger. The pending lines are
-    parsed and checkpointed once, so the writes neither recompute the input
-    nor re-parse lines.
+    parsed and staged once as columns, so the writes neither recompute the
+    input nor re-parse lines, and each reads only what it needs.
     """
-    checkpoint_root(spark)
     load_id = load_id or f"load-{uuid.uuid4().hex}"
-    lines_in = dl.classified_lines(pending_lines(spark, lines, store)).checkpoint(eager=True)
+    lines_in = write_table(dl.classified_lines(pending_lines(spark, lines, store)), run_folder(spark, "ingest"))
     if lines_in.isEmpty():
         return None
     data = lines_in.where(F.col("is_data"))
@@ -157,12 +155,10 @@ def ingest_survey_files(spark: SparkSession, folder: str, store: str | None = No
     """Load the delivered survey files into the typed survey table and return it.
 
     ``store`` defaults to a folder under the session's checkpoint directory
-    keyed by the input and its files' size and modification time, so running
-    the job again over the same files resumes that store.
+    that later runs over the same input go on with, also when files were added.
     """
     if store is None:
-        lines_path = table_path(folder, SURVEY_LINES)
-        store = job_folder(spark, "ingest_survey_files", lines_path, input_fingerprint(spark, lines_path))
+        store = resumable_folder(spark, "ingest_survey_files", table_path(folder, SURVEY_LINES)) + "/store"
     ingest_deliveries(spark, survey_lines(spark, folder), store)
     return survey_table(spark, store)
 

@@ -21,6 +21,7 @@ from surveylens.operators.profiling import (
 )
 from surveylens.plans import populations as pop
 from surveylens.schema import ANALYSIS_COLUMNS, INCOME, NUMERIC_COLUMNS, SURVEY_COLUMNS
+from surveylens.session import checkpoint_root
 from surveylens.sources.tables import respondents
 
 # How many of the largest high outliers the listing shows.
@@ -250,9 +251,11 @@ def top_high_outliers(spark: SparkSession, folder: str, cap: int = HIGH_OUTLIER_
 
     The limit is part of the question. Counting the outliers per income value
     (one row per distinct income) gives the lowest income the first ``cap``
-    rows reach; only rows at or above it enter the ordered top-k, so its
-    single merge task sees about ``cap`` rows however many outliers exist.
+    rows reach; only rows at or above it are put in order. They are partitioned
+    by range of the full order, so rows of one income spread over many tasks,
+    and each is numbered from the rows in the partitions before its own.
     """
+    checkpoint_root(spark)
     high = high_income_outliers(spark, folder)
     per_income = high.groupBy(INCOME).agg(F.count(F.lit(1)).alias("n"))
     running = Window.orderBy(F.desc(INCOME)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -266,8 +269,28 @@ def top_high_outliers(spark: SparkSession, folder: str, cap: int = HIGH_OUTLIER_
     order = [F.desc(INCOME), F.asc_nulls_first("id_persona")] + [
         F.asc_nulls_first(c) for c in ANALYSIS_COLUMNS if c not in (INCOME, "id_persona")
     ]
-    top = candidates.orderBy(*order).limit(cap)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *ANALYSIS_COLUMNS)
+    # The generated ids tell equal rows apart; in the ordered rows, they hold partition and place.
+    order.append(F.asc("copy"))
+    placed = (
+        candidates.withColumn("copy", F.monotonically_increasing_id())
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(*ANALYSIS_COLUMNS, F.monotonically_increasing_id().alias("place"))
+        .checkpoint()
+    )
+    part = F.shiftright("place", 33)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy(part.alias("part"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    )
+    position = F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (
+        placed.join(F.broadcast(offsets), part == F.col("part"))
+        .where(position <= cap)
+        .select(position.cast("int").alias("position"), *ANALYSIS_COLUMNS)
+    )
 
 
 TOP_HIGH_OUTLIERS_SQL = (

@@ -145,13 +145,14 @@ FROM urban GROUP BY etnia, genero
 """
 
 
-def _urban_top_earners(spark: SparkSession, folder: str, urban: DataFrame | None = None) -> DataFrame:
-    return segments.rows_at_group_max(_given(urban, lambda: pop.urban(respondents(spark, folder))), INCOME, URBAN_GROUP)
+def _urban_top_earners(spark: SparkSession, folder: str, urban: DataFrame | None, *attributes: str) -> DataFrame:
+    rows = _given(urban, lambda: pop.urban(respondents(spark, folder))).select(*URBAN_GROUP, *attributes, INCOME)
+    return segments.rows_at_group_max(rows, INCOME, URBAN_GROUP).drop(INCOME)
 
 
 def raw_top_earner_occupation(spark: SparkSession, folder: str, urban: DataFrame | None = None) -> DataFrame:
     """Occupation of every urban top earner per cohort and gender, copies kept."""
-    return _urban_top_earners(spark, folder, urban).select(*URBAN_GROUP, OCCUPATION)
+    return _urban_top_earners(spark, folder, urban, OCCUPATION)
 
 
 _URBAN_TOPS_SQL = f"""
@@ -168,7 +169,7 @@ RAW_TOP_EARNER_OCCUPATION_SQL = _URBAN_TOPS_SQL + "SELECT etnia, genero, grupo_o
 
 def raw_top_earner_industry(spark: SparkSession, folder: str, urban: DataFrame | None = None) -> DataFrame:
     """Occupation and industry of every urban top earner per cohort and gender."""
-    return _urban_top_earners(spark, folder, urban).select(*URBAN_GROUP, OCCUPATION, INDUSTRY)
+    return _urban_top_earners(spark, folder, urban, OCCUPATION, INDUSTRY)
 
 
 RAW_TOP_EARNER_INDUSTRY_SQL = (

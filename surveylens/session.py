@@ -9,44 +9,34 @@ machine-local disk.
 
 from __future__ import annotations
 
-import contextlib
 import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from surveylens.sources.tables import read_if_written
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Version of the layout of durable job state; a new layout never resumes an older one.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, without a per-context suffix.
+    """The shared checkpoint folder of the session, also set for ``DataFrame.checkpoint``.
 
-    Raises on a cluster where the setting is missing; a local session gets a
-    fresh temporary folder which is then also used for ``DataFrame.checkpoint``.
+    Without the setting, a folder given to ``SparkContext.setCheckpointDir`` counts.
+    Raises on a cluster that has neither; a local session gets a temporary folder.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        try:
-            root = spark.conf.get(CHECKPOINT_CONF)
-        except Exception:
-            root = None
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: point it at a folder every executor shares"
-        )
-    root = tempfile.mkdtemp(prefix="surveylens-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    sc.setCheckpointDir(root)
-    return root
+    root = sc.getConf().get(CHECKPOINT_CONF) or spark.conf.get(CHECKPOINT_CONF, None)
+    if sc.getCheckpointDir() is None:
+        if not root and sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set: point it at a folder every executor shares")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="surveylens-"))
+    return (root or sc.getCheckpointDir()).rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -55,41 +45,28 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/surveylens/{STATE_LAYOUT}/{job}/{key}"
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Count, total size and latest modification time of the files at ``path``.
+def resumable_folder(spark: SparkSession, job: str, path: str) -> str:
+    """The folder with a job's state over the files at ``path``.
 
-    Read through Spark's file-metadata source without opening the files, so
-    state kept for one input is never resumed for a replaced one.
+    Beside the state stands a list of the files it was given (path, size and time, read
+    without opening them). While all of these are there unchanged, runs go on from the
+    state, also after files were added. Once one is replaced or gone, a new state begins.
     """
-    from pyspark.sql import functions as F
-
-    meta = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"))
-        .first()
-    )
-    return "/".join(str(v) for v in meta)
+    base = job_folder(spark, job, path)
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    known, state = read_if_written(spark, f"{base}/inputs"), 0
+    if known is not None:
+        state = known.agg(F.max("state")).first()[0]
+        given = known.where(F.col("state") == state).select(*files.columns)
+        if given.subtract(files).isEmpty():
+            files = files.subtract(given)
+        else:
+            state += 1
+    if not files.isEmpty():
+        files.write.mode("append").parquet(f"{base}/inputs/state={state}")
+    return f"{base}/state={state}"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job; runs never overwrite each other."""
     return f"{checkpoint_root(spark)}/surveylens/{job}/runs/{uuid.uuid4().hex}"
-
-
-@contextlib.contextmanager
-def shuffle_partitions(spark: SparkSession, n: int | None):
-    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n`` (unchanged if None).
-
-    A streaming query fixes its state-store partitioning from this setting
-    when it first starts, so small keyed state can be given few partitions.
-    """
-    if n is None:
-        yield
-        return
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)

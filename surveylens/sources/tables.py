@@ -6,6 +6,7 @@ Spark prunes columns and pushes filters into the Parquet scan per query.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RESPONDENTS = "respondents"
@@ -36,6 +37,20 @@ def category_codes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CATEGORY_CODES)
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there.
+
+    A first write that stopped early leaves a folder without data files, which counts as
+    nothing. Any other failure is raised: a table that cannot be read is not an empty one.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder ``path`` and return the table read back.
 

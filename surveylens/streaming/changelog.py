@@ -14,7 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from surveylens.sources.tables import read_if_written
 
 BATCH = "batch_id"
 
@@ -26,9 +27,8 @@ def append_changes(changes: DataFrame, batch_id: int, path: str) -> None:
 
 def latest_state(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
     """The newest row of every key in the changelog, or None before the first batch."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
+    log = read_if_written(spark, path)
+    if log is None:
         return None
     values = [c for c in log.columns if c not in (*keys, BATCH)]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))

@@ -7,23 +7,26 @@ micro-batch arrives. ``trigger_once=True`` processes what is available and
 stops, which is how the registered queries run them; a service would run
 them with a processing-time trigger instead.
 
-Per-key running state lives in Spark's state store and is bounded by the
-number of keys: waves x ethnic groups, deliveries, or distinct lines of
-recent deliveries (older ones are evicted by the event-time watermark).
+Running sums per wave and ethnic group live in Spark's state store. What was
+read of each delivery is looked up in the written tables instead, so late
+deliveries count like any other and no state grows with the lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from surveylens.functions.parsing import strip_carriage_return
 from surveylens.plans.ingest import INGEST_SURVEY_FILES_SQL, ingest_deliveries, survey_table
 from surveylens.schema import COHORT, INCOME, MONTH, SURVEY_SCHEMA, YEAR
-from surveylens.session import input_fingerprint, job_folder, shuffle_partitions
+from surveylens.session import resumable_folder
 from surveylens.sources import deliveries as dl
-from surveylens.sources.tables import SURVEY_LINES, RESPONDENTS, table_path
+from surveylens.sources.tables import RESPONDENTS, SURVEY_LINES, read_if_written, table_path
 from surveylens.streaming.changelog import append_changes, latest_state
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, received_at TIMESTAMP"
@@ -34,13 +37,8 @@ def single_file_source(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _run(stream_writer, trigger_once: bool, spark: SparkSession | None = None, state_partitions: int | None = None):
-    writer = stream_writer.trigger(availableNow=True) if trigger_once else stream_writer
-    if spark is not None and state_partitions:
-        with shuffle_partitions(spark, state_partitions):
-            query = writer.start()
-    else:
-        query = writer.start()
+def _run(writer, trigger_once: bool):
+    query = (writer.trigger(availableNow=True) if trigger_once else writer).start()
     if trigger_once:
         query.awaitTermination()
     return query
@@ -62,9 +60,13 @@ def wave_income_stats(
     """Running rows, rows with income and income sum per (year, month, ethnic group).
 
     The state holds one entry per (year, month, group), a few thousand at
-    most at any scale, so it is kept in ``state_partitions`` partitions.
+    most at any scale, so it is kept in ``state_partitions`` partitions. The
+    stream runs in a session of its own, since a stream takes that number from
+    its session's settings.
     """
-    reader = spark.readStream.schema(schema)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    reader = session.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     x = F.col(INCOME)
@@ -78,7 +80,7 @@ def wave_income_stats(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda changes, batch_id: append_changes(changes, batch_id, output))
     )
-    return _run(writer, trigger_once, spark, state_partitions)
+    return _run(writer, trigger_once)
 
 
 def wave_income_table(spark: SparkSession, output: str) -> DataFrame:
@@ -97,12 +99,13 @@ def wave_income_table(spark: SparkSession, output: str) -> DataFrame:
 def stream_wave_income_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Running respondent counts and mean income per wave and ethnic group, as rows arrive."""
     source = single_file_source(table_path(folder, RESPONDENTS))
-    base = job_folder(spark, "stream_wave_income_stats", source, input_fingerprint(spark, source))
+    base = resumable_folder(spark, "stream_wave_income_stats", source)
     wave_income_stats(spark, source, f"{base}/changes", f"{base}/checkpoint")
     return wave_income_table(spark, f"{base}/changes")
 
 
 DELIVERY_KEYS = [dl.FILE, dl.RECEIVED]
+LINE_KEYS = [*DELIVERY_KEYS, dl.LINE_NO]
 
 
 def delivery_line_counts(
@@ -110,50 +113,54 @@ def delivery_line_counts(
     source: str,
     output: str,
     checkpoint: str,
-    watermark: str = "30 days",
     trigger_once: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Running distinct lines and data lines per delivery, as lines arrive.
+    """Log every delivery's distinct lines as they arrive, however late.
 
-    The one stateful step drops repeated lines of a delivery; each
-    micro-batch's new lines are counted per delivery and appended as
-    increments. Lines of one delivery share its ``received_at`` and arrive
-    in ``received_at`` order, so the watermark only evicts deliveries older
-    than ``watermark`` behind the newest one seen.
+    Each micro-batch appends the lines that the log does not hold yet. The log is the
+    only state, so a replayed batch, a repeated line or a delivery that comes in pieces
+    counts no line twice, and memory does not grow with what was read before.
     """
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fresh = (
+    writer = (
         reader.parquet(source)
-        .withWatermark(dl.RECEIVED, watermark)
-        .dropDuplicates([dl.FILE, dl.RECEIVED, dl.LINE_NO])
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: log_new_lines(batch, output))
     )
+    return _run(writer, trigger_once)
 
-    def count_increments(batch: DataFrame, batch_id: int) -> None:
-        text = strip_carriage_return(F.col(dl.LINE))
-        is_data = (F.col(dl.LINE_NO) > 1) & (text != F.lit(""))
-        increments = batch.groupBy(*DELIVERY_KEYS).agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if(is_data).alias("data_lines")
-        )
-        append_changes(increments, batch_id, output)
 
-    writer = fresh.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count_increments)
-    return _run(writer, trigger_once)
+def log_new_lines(batch: DataFrame, output: str) -> None:
+    """Append the lines of a batch that the log at ``output`` does not hold yet."""
+    text = strip_carriage_return(F.col(dl.LINE))
+    is_data = (F.col(dl.LINE_NO) > 1) & (text != F.lit(""))
+    lines = batch.groupBy(*LINE_KEYS).agg(F.max(is_data).alias("is_data"))
+    logged = read_if_written(batch.sparkSession, output)
+    if logged is not None:
+        # Only the deliveries at hand matter, so the log of all others is not shuffled.
+        touched = batch.select(*DELIVERY_KEYS).distinct()
+        logged = logged.join(touched, _same(logged, touched, DELIVERY_KEYS), "left_semi")
+        lines = lines.join(logged, _same(lines, logged, LINE_KEYS), "left_anti")
+    lines.write.mode("append").parquet(output)
+
+
+def _same(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Both sides agree in all keys; NULL equals NULL."""
+    return reduce(and_, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
 def delivery_counts_table(spark: SparkSession, output: str) -> DataFrame:
     """Per file: deliveries, distinct lines and data lines of its latest one, last arrival."""
-    try:
-        log = spark.read.parquet(output)
-    except Exception:
+    log = read_if_written(spark, output)
+    if log is None:
         return spark.createDataFrame(
             [], "file_name STRING, deliveries BIGINT, lines BIGINT, data_lines BIGINT, last_received_at TIMESTAMP"
         )
-    per_batch = log.dropDuplicates([*DELIVERY_KEYS, "batch_id"])
-    per_delivery = per_batch.groupBy(*DELIVERY_KEYS).agg(
-        F.sum("lines").alias("lines"), F.sum("data_lines").alias("data_lines")
+    per_delivery = log.groupBy(*DELIVERY_KEYS).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("is_data").alias("data_lines")
     )
     return per_delivery.groupBy(dl.FILE).agg(
         F.count(F.lit(1)).alias("deliveries"),
@@ -166,7 +173,7 @@ def delivery_counts_table(spark: SparkSession, output: str) -> DataFrame:
 def stream_delivery_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running line counts per delivery file as raw lines arrive, noting re-deliveries."""
     source = single_file_source(table_path(folder, SURVEY_LINES))
-    base = job_folder(spark, "stream_delivery_line_counts", source, input_fingerprint(spark, source))
+    base = resumable_folder(spark, "stream_delivery_line_counts", source)
     delivery_line_counts(spark, source, f"{base}/changes", f"{base}/checkpoint")
     return delivery_counts_table(spark, f"{base}/changes")
 
@@ -199,7 +206,7 @@ def ingest_stream(
 def stream_ingest_survey_files(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest survey deliveries continuously and return the current survey table."""
     source = single_file_source(table_path(folder, SURVEY_LINES))
-    base = job_folder(spark, "stream_ingest_survey_files", source, input_fingerprint(spark, source))
+    base = resumable_folder(spark, "stream_ingest_survey_files", source)
     ingest_stream(spark, source, f"{base}/store", f"{base}/checkpoint")
     return survey_table(spark, f"{base}/store")
 

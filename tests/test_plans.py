@@ -49,10 +49,52 @@ def test_cleaning_filter_reaches_the_scan(spark):
 
 
 def test_bounds_are_one_merged_scalar_subquery(spark):
-    df = cleaned.mean_income_by_area(spark, data_dir("sf0.001"))
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Subquery" in plan or "subquery" in plan
+    optimized = cleaned.mean_income_by_area(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    merged = set(re.findall(r"stddev_samp\(.*?\)", optimized))
+    assert len(merged) == 1, merged
+
+
+@pytest.fixture
+def nothing_small(spark):
+    """Tables of a few kilobytes count as too large to broadcast, as the survey is on a cluster."""
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {n: spark.conf.get(n, None) for n in names}
+    for n in names:
+        spark.conf.set(n, "9000")
+    yield
+    for n, value in old.items():
+        spark.conf.unset(n) if value is None else spark.conf.set(n, value)
+
+
+TOP_EARNERS = [
+    cleaned.top_earner_industry,
+    cleaned.top_earner_occupation,
+    uncleaned.raw_top_earner_industry,
+    uncleaned.raw_top_earner_occupation,
+]
+
+
+def _below_exchanges(plan: str) -> list[str]:
+    """The first aggregate or scan under each shuffle by key."""
+    lines = plan.splitlines()
+    return [
+        next(m[0] for m in map(_FIRST_BELOW_WINDOW.search, lines[k + 1 :]) if m)
+        for k, line in enumerate(lines)
+        if "Exchange hashpartitioning" in line
+    ]
+
+
+@pytest.mark.parametrize("query", TOP_EARNERS, ids=lambda q: q.__name__)
+def test_top_earners_shuffle_counted_rows_only(spark, nothing_small, query):
+    below = _below_exchanges(plan_of(query(spark, data_dir("sf0.01"))))
+    assert below
+    assert all(node.endswith("Aggregate") for node in below), below
+
+
+def test_label_repair_does_not_shuffle_the_survey(spark, nothing_small):
+    plan = plan_of(quality.canonical_respondents(spark, data_dir("sf0.01")))
+    assert plan.count("BroadcastHashJoin") == 9
+    assert not _below_exchanges(plan)
 
 
 def test_crosstab_with_known_values_is_one_aggregation(spark):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from conftest import data_dir
 from tables import person, write_codes, write_respondents
 
-from surveylens.plans import cleaned, quality, uncleaned
+from surveylens.plans import cleaned, profile, quality, reports, uncleaned
 
 M, W = "1 - Hombre", "2 - Mujer"
 U, R = "1 - Urbana", "2 - Rural"
@@ -107,3 +109,36 @@ def test_command_line_runs_a_job(spark, small_survey, scratch_dir, capsys):
 
     assert main(["dedup_respondents", small_survey, "--output", f"{scratch_dir}/cli"]) == 0
     assert "dedup_respondents: 45 rows" in capsys.readouterr().out
+
+
+def test_top_high_outliers_number_ties_and_stop_at_the_cap(spark, scratch_dir):
+    rows = [person(id_persona=Decimal(k), ingreso_laboral=100 + k % 3, area="1 - Urbana") for k in range(4000)]
+    rows += [person(id_persona=Decimal(k // 2), ingreso_laboral=999999) for k in range(60)] + [person(id_persona=Decimal(1), ingreso_laboral=500000)]
+    write_respondents(spark, scratch_dir, rows)
+    for cap in (1000, 25):
+        got = sorted(profile.top_high_outliers(spark, scratch_dir, cap=cap).collect(), key=lambda r: r.position)
+        wanted = [(999999, k // 2) for k in range(60)] + [(500000, 1)]
+        assert [(r.ingreso_laboral, int(r.id_persona)) for r in got] == wanted[:cap]
+        assert [r.position for r in got] == list(range(1, len(got) + 1))
+
+
+def test_reports_write_what_the_single_queries_return(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    reports.cohort_report(spark, folder, f"{scratch_dir}/clean")
+    reports.raw_cohort_report(spark, folder, f"{scratch_dir}/raw")
+    answers = {f"clean/{name}": answer for name, answer in reports.COHORT_ANSWERS.items()}
+    answers |= {f"raw/{name}": answer for name, answer in (reports.RAW_COHORT_ANSWERS | reports.URBAN_ANSWERS).items()}
+    answers |= {"clean/ethnicity_ranking": cleaned.ethnicity_ranking, "raw/raw_ethnicity_ranking": uncleaned.raw_ethnicity_ranking}
+    for query in (uncleaned.row_counts, uncleaned.top_income_values, profile.income_histogram, profile.low_income_outliers,
+                  profile.high_income_outliers, profile.outlier_tail_profiles, profile.income_summary):
+        answers[f"clean/preparation/{query.__name__}"] = query
+    for path, query in answers.items():
+        written = spark.read.parquet(f"{scratch_dir}/{path}")
+        assert written.columns == query(spark, folder).columns, path
+        assert sorted(map(rounded, written.collect())) == sorted(map(rounded, query(spark, folder).collect())), path
+    tables = {str(p.relative_to(scratch_dir).parent) for p in Path(scratch_dir).rglob("_SUCCESS")}
+    assert tables == {*answers, "clean/preparation/clean", "clean/cohorts", "raw/raw_cohorts"}
+
+
+def rounded(row) -> str:
+    return repr([round(v, 6) if isinstance(v, float) else v for v in row])

@@ -5,8 +5,10 @@ from __future__ import annotations
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surveylens.functions.parsing import plain_decimal, split_fields, strip_carriage_return, typed_fields
 from surveylens.schema import SURVEY_SCHEMA
 from surveylens.sources.delimited import read_survey, write_survey
 
@@ -54,3 +56,26 @@ def test_survey_round_trip_through_delimited_text(spark, scratch_dir):
     write_survey(df, out)
     back = read_survey(spark, out)
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_files_read_like_delivered_lines(spark, scratch_dir):
+    """Malformed fields, odd line ends and missing or extra fields mean the same in both."""
+    good = ["7", "2019", "3", "9", "901", "1 - Urbana", "1 - Hombre", "40", "a", "b", "c", "450", "d", "e", "f", "g", "12.5"]
+    # Deliberately corrupted values.
+    odd = ["12.5", "1,250", "1e3", "NaN", "+5", "450\r", "450\u0085", "450\u2028", " 450", "-7", "000120", '"q"', ""]
+    lines = ["\t".join(good), "\t".join(good) + "\r", "\t".join(good) + "\r\r", "\t".join(good[:14]) + "\r", "\t".join([*good, "note"]), ""]
+    lines += ["\t".join([*good[:k], value, *good[k + 1 :]]) for k in (0, 3, 5, 11, 16) for value in odd]
+    path = Path(scratch_dir) / "lines.tsv"
+    path.write_text("\n".join(["header", *lines]) + "\n", encoding="utf-8", newline="")
+    table = spark.createDataFrame([(x,) for x in lines if x], "line STRING")
+    wanted = table.select(*typed_fields(split_fields(strip_carriage_return(F.col("line"))))).collect()
+    assert sorted(read_survey(spark, str(path)).collect(), key=repr) == sorted(wanted, key=repr)
+    incomes = [r.ingreso_laboral for r in wanted[-39:-13]]
+    assert incomes[13:] == [None] * 9 + [-7, 120, None, None]
+
+
+def test_doubles_are_written_without_exponent(spark):
+    values = {12345678.9: "12345678.9", 0.0001: "0.0001", 1e7: "10000000.0", -2.5e-5: "-0.000025", 203.1525: "203.1525",
+              1.5e22: "15000000000000000000000.0", 123456789012.25: "123456789012.25"}
+    rows = spark.createDataFrame([(v,) for v in values], "x DOUBLE").select("x", plain_decimal(F.col("x")).alias("t")).collect()
+    assert {r.x: r.t for r in rows} == values

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tables import LINES_DDL, at, person
 
 from surveylens.schema import SURVEY_SCHEMA
@@ -36,6 +38,20 @@ def test_delivery_counts_resume_and_note_redeliveries(spark, scratch_dir):
     assert got == {"a.tsv": (2, 2, 1, at(5)), "b.tsv": (1, 1, 0, at(6))}
 
 
+def test_late_deliveries_and_replayed_batches_are_counted_once(spark, scratch_dir):
+    source, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    # Made-up deliveries: one of January comes after one of March.
+    days = {"a.tsv": dt.datetime(2019, 1, 1), "b.tsv": dt.datetime(2019, 3, 1), "c.tsv": dt.datetime(2019, 1, 5)}
+    for part, (name, day) in enumerate(days.items()):
+        rows = [(name, 1, "h", day), (name, 2, "x", day), (None, part + 1, "x", day)]
+        batch = spark.createDataFrame(rows, LINES_DDL).coalesce(1)
+        batch.write.parquet(f"{source}/part={part}")
+        jobs.delivery_line_counts(spark, f"{source}/*", out, ckpt)
+        jobs.log_new_lines(batch, out)
+    got = {r.file_name: (r.deliveries, r.lines, r.data_lines) for r in jobs.delivery_counts_table(spark, out).collect()}
+    assert got == {"a.tsv": (1, 2, 1), "b.tsv": (1, 2, 1), "c.tsv": (1, 2, 1), None: (3, 1, 1)}
+
+
 def test_stream_ingest_upserts_redelivered_files(spark, scratch_dir):
     from test_ingest import delivery, record
 
