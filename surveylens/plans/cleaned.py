@@ -474,6 +474,32 @@ SELECT etnia, anio, mean_hombre, mean_mujer,
 FROM m
 """
 
+SECTOR = "sectorizacion"
+
+
+def sector_gender_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Women's mean income relative to men's per cohort and employment sector, after cleaning."""
+    means = tabulation.crosstab(
+        _cohorts(spark, folder, columns=[*ANALYSIS_COLUMNS, SECTOR]), [COHORT, SECTOR], GENDER, "avg", INCOME,
+        GENDERS, ["mean_hombre", "mean_mujer"],
+    )
+    men, women = F.col("mean_hombre"), F.col("mean_mujer")
+    return means.withColumn("ratio", F.when(men != 0, women / men))
+
+
+SECTOR_GENDER_GAP_SQL = f"""
+WITH {CLEAN_POPULATIONS_SQL.replace("factor_expansion", "factor_expansion, sectorizacion")},
+m AS (
+  SELECT etnia, sectorizacion,
+         avg(CASE WHEN genero = '1 - Hombre' THEN ingreso_laboral END) AS mean_hombre,
+         avg(CASE WHEN genero = '2 - Mujer' THEN ingreso_laboral END) AS mean_mujer
+  FROM cohorts GROUP BY etnia, sectorizacion
+)
+SELECT etnia, sectorizacion, mean_hombre, mean_mujer,
+       CASE WHEN mean_hombre <> 0 THEN mean_mujer / mean_hombre END AS ratio
+FROM m
+"""
+
 SCHOOLING = "nivel_de_instruccion"
 
 

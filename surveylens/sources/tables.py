@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 RESPONDENTS = "respondents"
 SURVEY_LINES = "survey_lines"
 CATEGORY_CODES = "category_codes"
+HOUSEHOLD_MEMBERS = "household_members"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["respondents", "survey_lines", "category_codes"]
+TABLES = ["respondents", "survey_lines", "category_codes", "household_members"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
