@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from surveylens.llm.licenses import NOTICES, scan_licenses
+from surveylens.llm.licenses import NOTICES, Notices, find_notices, known_notices, scan_licenses
 
 
 def filler(rng: random.Random, words: int) -> str:
@@ -40,3 +40,29 @@ def test_texts_side_by_side_do_not_mix(spark):
     got = scan_licenses(spark.createDataFrame(rows, "doc_id INT, text STRING").coalesce(1)).collect()
     assert [len(r.notices) for r in got] == [0] * 20
     assert scan_licenses(spark.createDataFrame([], "doc_id INT, text STRING")).count() == 0
+
+
+def licenses_in(text: str) -> list[str]:
+    return [name for name, _, _ in find_notices([text], Notices(known_notices()))[0]]
+
+
+def test_whole_licenses_are_found():
+    notices = Notices(known_notices())
+    for name, texts in known_notices().items():
+        for text in texts:
+            found = find_notices([f"Some words before it. {text} And some after it."], notices)[0]
+            assert {n for n, _, _ in found} == {name}, text[:80]
+
+
+def test_short_wordings_are_read_exactly():
+    wordings = {
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR ISC": ["GPL-2.0", "ISC"],
+        "licensed under a Creative Commons Attribution 4.0 International License": ["CC-BY-4.0"],
+        "Licensed under either MIT or Apache-2.0, as you like.": ["MIT", "Apache-2.0"],
+        "available under GPLv3": ["GPL-3.0"],
+        "License: Boost Software License 1.0": ["BSL-1.0"],
+        "License: Unlicense": ["Unlicense"],
+        "He works under MIT supervision.": [],
+    }
+    assert {w: licenses_in(w) for w in wordings} == wordings
