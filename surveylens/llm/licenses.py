@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib.resources
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -100,6 +101,17 @@ NOTICES["AGPL-3.0"].append(
     "such interaction) an opportunity to receive the Corresponding Source of your version"
 )
 
+# Words that tell licenses with nearly equal notices apart: a find has those of its notice.
+_TELLING = re.compile(
+    rb"\b(?:version|v|by|sa|nc|nd|attribution|sharealike|noncommercial|noderivatives) \d+(?: \d+)?\b"
+    rb"|\b(?:lesser|library|affero) general\b|\b(?:noncommercial|sharealike|noderivatives|by nc|endorse|advertising)\b"
+)
+# The same for whole licenses, which name their siblings too.
+_TELLING_LONG = {
+    "GPL-3.0": b"this license refers to version 3 of the gnu general public license",
+    "CC-BY-SA-4.0": b"creative commons attribution sharealike 4 0 international public license",
+}
+
 
 _PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _SEEDS = np.random.default_rng(9).integers(0, 2**62, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -110,6 +122,10 @@ def _plain(text: str | None) -> bytes:
     return (text or "").encode().translate(_PUNCTUATION)
 
 
+def _words(plain: bytes) -> bytes:
+    return b" ".join(plain.lower().split())
+
+
 def known_notices() -> dict[str, list[str]]:
     """:data:`NOTICES` and the whole licenses."""
     known = {name: list(texts) for name, texts in NOTICES.items()}
@@ -147,6 +163,7 @@ class Notices:
         self.names: list[str] = []
         self.shingles: list[np.ndarray] = []
         self.distinct: list[np.ndarray] = []
+        self.telling: list[set[bytes]] = []
         self.windows: dict[tuple[int, int], dict[int, list[tuple[int, int]]]] = defaultdict(
             lambda: defaultdict(list)
         )
@@ -159,6 +176,7 @@ class Notices:
                 self.names.append(name)
                 self.shingles.append(shingles)
                 self.distinct.append(np.unique(shingles))
+                self.telling.append(set(_TELLING.findall(_words(_plain(text)))))
                 step = WIDEST // 4 if len(shingles) > LONG else 1
                 for band, seed in enumerate(_SEEDS[: 1 if widest == 1 else BANDS]):
                     windows = np.lib.stride_tricks.sliding_window_view(shingles * seed, widest)[::step]
@@ -202,6 +220,12 @@ class Notices:
             return None
         return first + int(held[0]), first + int(held[-1]), 2 * count - len(distinct)
 
+    def tells(self, number: int, place: bytes) -> bool:
+        """Whether the words of a place are those of this license and not of a sibling."""
+        if len(self.shingles[number]) > LONG:
+            return _TELLING_LONG.get(self.names[number], b"") in place
+        return set(_TELLING.findall(place)) == self.telling[number]
+
 
 def find_notices(texts: Sequence[str | None], notices: Notices) -> list[list[tuple[str, int, int]]]:
     """The license, start and end of every notice in each text, counted in characters.
@@ -246,7 +270,8 @@ def _find_in_chunk(
             starts, stops = fingerprints.word_bounds(np.frombuffer(data, np.uint8))
             for number, first, last, fit in hits[at]:
                 begin, end = int(starts[first]), int(stops[last + SHINGLE_WORDS - 1])
-                finds.append((notices.names[number], begin, end, fit))
+                if notices.tells(number, _words(data[begin:end])):
+                    finds.append((notices.names[number], begin, end, fit))
         taken: list[tuple[str, int, int]] = []
         for name, begin, end, _ in sorted(finds, key=lambda f: (-f[3], f[1] - f[2], f[1], f[0])):
             if not any(_same_place((name, begin, end), other) for other in taken):
@@ -270,7 +295,7 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, Sequence[str]] | N
     each; the default is :func:`known_notices`. Case, white space and ASCII punctuation do not
     matter. Overlapping windows of each text are compared with windows of the notices by
     their smallest hashes; a notice counts as found if the text holds at least 80% of its
-    distinct five-word shingles in one place.
+    distinct five-word shingles in one place, and the words that tell it from its siblings.
     Licenses that a text names in fewer words are read by :func:`named_licenses`.
 
     Returns ``doc_id`` and ``notices``, an array of (license, start, end) in characters, end

@@ -66,3 +66,24 @@ def test_short_wordings_are_read_exactly():
         "He works under MIT supervision.": [],
     }
     assert {w: licenses_in(w) for w in wordings} == wordings
+
+
+def test_siblings_are_told_apart():
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+        "License as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+        "any later version."
+    )
+    two_clauses, three_clauses = known_notices()["BSD-2-Clause"][0], known_notices()["BSD-3-Clause"][0]
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        header.format("General Public", "2"): ["GPL-2.0"],
+        header.format("Affero General Public", "3"): ["AGPL-3.0"],
+        header.format("Lesser General Public", "2.1"): ["LGPL-2.1"],
+        header.format("General Public", "4"): ["GPL-4.0"],
+        two_clauses: ["BSD-2-Clause"],
+        three_clauses: ["BSD-3-Clause"],
+        # The conditions that both have tell nothing.
+        three_clauses[:140]: [],
+    }
+    assert {t: licenses_in(t) for t in texts} == texts
