@@ -21,6 +21,8 @@ TRIGGER = "[0-9@]"
 # lies in one whole window at least.
 WINDOW = 96
 TRAINING_WINDOWS = 1_500
+# Times that one window may be among them, if there are too few others.
+COPIES = 75
 # Characters that a span of the tagger has at least.
 SHORTEST = 6
 # Windows that the tagger reads at once.
@@ -103,12 +105,13 @@ def _allowed_moves() -> np.ndarray:
     return ~goes_on[None] | (tags[:, None] == tags) | (tags[:, None] == tags - 1)
 
 
-def train(documents: DataFrame) -> dict[str, np.ndarray] | None:
-    """Train the tagger on windows of ``text`` whose spans the rules know.
+def training_windows(documents: DataFrame) -> list[tuple[str, str]]:
+    """Windows of ``text`` whose spans the rules know, with their tags.
 
-    An even choice of ``TRAINING_WINDOWS`` windows, by a hash, reaches the driver. Windows with
-    look-alikes that fail a check, or that cut a span, are left out: nothing says what they are.
-    Returns None if no window holds a span.
+    An even choice of ``TRAINING_WINDOWS`` distinct windows, by a hash, reaches the driver, so
+    that copies of a document do not crowd out the others. Repeats only fill places that are
+    left. Windows with look-alikes that fail a check, or that cut a span, are left out: nothing
+    says what they are.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,14 +133,23 @@ def train(documents: DataFrame) -> dict[str, np.ndarray] | None:
         documents.select("text")
         .where(F.col("text").rlike(TRIGGER))
         .mapInArrow(label, "text string, tags string")
+        .groupBy("text", "tags")
+        .count()
         .orderBy(F.xxhash64("text"), "text")
         .limit(TRAINING_WINDOWS)
         .collect()
     )
-    if not any(row["tags"].strip("0") for row in sample):
+    dealt = [(row["text"], row["tags"]) for copy in range(COPIES) for row in sample if row["count"] > copy]
+    return dealt[:TRAINING_WINDOWS]
+
+
+def train(documents: DataFrame) -> dict[str, np.ndarray] | None:
+    """Train the tagger on :func:`training_windows`; None if no window holds a span."""
+    sample = training_windows(documents)
+    if not any(tags.strip("0") for _, tags in sample):
         return None
-    classes = span_tagger.character_classes([row["text"] for row in sample], WINDOW)
-    tags = np.array([[int(t) for t in row["tags"]] for row in sample])
+    classes = span_tagger.character_classes([text for text, _ in sample], WINDOW)
+    tags = np.array([[int(t) for t in row] for _, row in sample])
     return span_tagger.fit(classes, tags, 2 * len(KINDS) + 1)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -76,6 +77,16 @@ def test_the_tagger_finds_spans_by_itself(spark):
     assert hits >= 0.9 * sum(map(len, found))
 
 
+def test_copies_of_a_document_do_not_crowd_out_others(spark):
+    texts = made_up_texts(4, 400)
+    once, often = (
+        Counter(personal_data.training_windows(spark.createDataFrame([(t,) for t in texts + texts[:5] * copies], "text STRING")))
+        for copies in (0, 3000)
+    )
+    assert set(often) == set(once)
+    assert max(often.values()) <= personal_data.COPIES
+
+
 def test_without_spans_there_is_no_tagger(spark):
     assert personal_data.train(spark.createDataFrame([("plain",), (None,)], "text STRING")) is None
     assert personal_data.train(spark.createDataFrame([], "text STRING")) is None
