@@ -22,6 +22,8 @@ RULES = {
 CUTOFFS = 100
 # Good documents that a bad one must outweigh when a cutoff is chosen.
 FALSE_REJECTION_COST = 10
+# One in so many good documents helps to order the cutoffs and does not test them.
+PILOT = 10
 
 
 def text_measures(documents: DataFrame) -> DataFrame:
@@ -119,39 +121,69 @@ def safe_cutoffs(
 ) -> DataFrame:
     """The cutoff of each rule in each stratum, from documents labelled good or bad.
 
-    ``labelled`` has ``stratum``, ``quality`` (1 good, 0 bad) and the measures. With
-    probability ``1 - error``, no stratum loses more than ``max_false_rejection`` of its
-    good documents: each rule gets an equal part of that rate, and a cutoff counts as safe
-    if so few rejections among the labelled good documents would be improbable at a higher
-    rate, by the exact binomial distribution. The error is divided by the number of rules
-    and strata; the cutoffs of a rule are tested from the mildest on, up to the first that
-    fails, which needs no further division. Of the safe cutoffs, the one that rejects most
-    bad documents is taken, each good one counting as ``FALSE_REJECTION_COST`` of them.
+    ``labelled`` has ``doc_id``, ``stratum``, ``quality`` (1 good, 0 bad) and the measures. With
+    probability ``1 - error``, no stratum loses more than ``max_false_rejection`` of its good
+    documents to all rules together. In each stratum the cutoffs of all rules form one sequence
+    that starts without any and lowers one cutoff at a time. Its order comes from the bad
+    documents and a few good ones, the pilot: first the useful cutoffs, those of the most
+    useful rule in front. The other good documents test it: a place is safe if so few
+    rejections up to there would be improbable at a higher rate, by the exact binomial
+    distribution. The tests end at the first that fails, so the error is divided by the number
+    of strata only. Of the safe places, the one that rejects most bad documents is taken, each
+    good one counting as ``FALSE_REJECTION_COST`` of them.
     Returns ``stratum``, ``rule`` and ``cutoff``; rules that have no safe and useful cutoff
     in a stratum have no row there.
     """
-    shares = F.explode(F.create_map(*[x for name in RULES for x in (F.lit(name), _step(name))]))
-    counts = (
-        labelled.where("quality IN (0, 1)")
-        .select("stratum", "quality", shares.alias("rule", "step"))
-        .groupBy("stratum", "rule", "step")
-        .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
-    )
+    pilot = (F.col("quality") == 1) & (F.pmod(F.xxhash64("doc_id"), F.lit(PILOT)) == 0)
+    steps = F.array(*[F.struct(F.lit(name).alias("rule"), _step(name).alias("step")) for name in RULES])
+    known = labelled.where("quality IN (0, 1)").select("stratum", "quality", pilot.alias("pilot"), steps.alias("steps"))
+
+    # The sequence: every step that a document has, as a place in its stratum.
     rule = Window.partitionBy("stratum", "rule")
     from_above = rule.orderBy(F.desc("step"))
-    rate = max_false_rejection / len(RULES)
-    tests = F.size(F.collect_set(F.struct("stratum")).over(Window.partitionBy())) * len(RULES)
-    tail = binomial_tail(F.col("n_good"), F.col("good_lost"), rate)
-    gain = F.col("bad_caught") - FALSE_REJECTION_COST * F.col("good_lost")
-    return (
-        counts.withColumn("n_good", F.sum("good").over(rule))
-        .withColumn("good_lost", F.sum("good").over(from_above))
+    gain = F.col("bad_caught") - FALSE_REJECTION_COST * PILOT * F.col("pilot_lost")
+    order = [F.desc("useful"), F.desc(F.when(F.col("useful"), F.col("most"))), "rule", F.desc("step")]
+    places = (
+        known.select("stratum", "quality", "pilot", F.inline("steps"))
+        .where("step > 0")
+        .groupBy("stratum", "rule", "step")
+        .agg(F.sum(1 - F.col("quality")).alias("bad"), F.count_if("pilot").alias("pilots"))
         .withColumn("bad_caught", F.sum("bad").over(from_above))
+        .withColumn("pilot_lost", F.sum("pilots").over(from_above))
+        .withColumn("gain", gain)
+        .withColumn("most", F.max("gain").over(rule))
+        .withColumn("best", F.max_by("step", F.struct("gain", "step")).over(rule))
+        .withColumn("useful", (F.col("most") > 0) & (F.col("step") >= F.col("best")))
+        .select("stratum", "rule", "step", F.row_number().over(Window.partitionBy("stratum").orderBy(*order)).alias("place"))
+    )
+    by_step = places.groupBy(F.col("stratum").alias("_stratum")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.struct("rule", "step"), "place"))).alias("places")
+    )
+
+    # Each document is rejected from the first place on that reaches one of its steps.
+    first = F.array_min(F.transform("steps", lambda s: F.col("places")[s]))
+    along = Window.partitionBy("stratum").orderBy("place")
+    tests = F.size(F.collect_set(F.struct("stratum")).over(Window.partitionBy()))
+    tail = binomial_tail(F.col("n_good"), F.col("good_lost"), max_false_rejection)
+    gain = F.col("bad_caught") - FALSE_REJECTION_COST * F.col("good_lost")
+    chosen = (
+        known.where(~F.col("pilot"))
+        .join(broadcast_if_small(by_step), F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
+        .groupBy("stratum", F.coalesce(first, F.lit(2**31 - 1)).alias("place"))
+        .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
+        .withColumn("n_good", F.sum("good").over(Window.partitionBy("stratum")))
+        .withColumn("good_lost", F.sum("good").over(along))
+        .withColumn("bad_caught", F.sum("bad").over(along))
         .withColumn("safe", (tail <= error / tests).cast("int"))
-        .withColumn("safe", F.min("safe").over(from_above))
-        .where((F.col("safe") == 1) & (F.col("step") > 0) & (gain > 0))
+        .withColumn("safe", F.min("safe").over(along))
+        .where((F.col("safe") == 1) & (F.col("place") < 2**31 - 1) & (gain > 0))
+        .groupBy(F.col("stratum").alias("_stratum"))
+        .agg(F.max_by("place", F.struct(gain, -F.col("place"))).alias("last"))
+    )
+    return (
+        places.join(broadcast_if_small(chosen), F.col("stratum").eqNullSafe(F.col("_stratum")) & (F.col("place") <= F.col("last")))
         .groupBy("stratum", "rule")
-        .agg((F.max_by("step", F.struct(gain, F.col("step"))) / CUTOFFS).alias("cutoff"))
+        .agg((F.min("step") / CUTOFFS).alias("cutoff"))
     )
 
 

@@ -63,6 +63,16 @@ def test_fitted_cutoffs_catch_bad_texts_and_spare_good_ones(spark):
     assert all(r.base_failed and not r.kept for r in got if r.doc_id >= 6000)
 
 
+def test_a_few_hundred_labels_are_enough_for_a_cutoff(spark):
+    """Four languages with 300 good labels each."""
+    rng = random.Random(10)
+    plain = [" ".join(f"word{rng.randrange(10**6)}" for _ in range(40)) for _ in range(1320)]
+    documents = [(k, t.replace(" ", "### ") if k % 11 == 0 else t, "abcd"[k % 4], "x") for k, t in enumerate(plain)]
+    labels = [(k, int(k % 11 != 0)) for k in range(1320)]
+    got = apply_quality_rules(spark.createDataFrame(documents, DOCUMENTS), spark.createDataFrame(labels, LABELS)).collect()
+    assert all(r.kept == (r.doc_id % 11 != 0) for r in got)
+
+
 def test_without_labels_only_the_fixed_rules_apply(spark):
     documents = [(1, " ".join(f"w{k}" for k in range(30)) + "#" * 500, "a", ""), (2, "short", "a", "")]
     no_labels = spark.createDataFrame([], LABELS)
