@@ -66,11 +66,20 @@ def _length_class(n_letters: int) -> int:
     return min(15, n_letters.bit_length())
 
 
+def sampled_texts(known: DataFrame) -> DataFrame:
+    """About ``SAMPLE_TEXTS`` distinct texts of each language, or all if there are fewer."""
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("text", 0.02).alias("n"))
+    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    # Few distinct texts are counted nearly exactly, but a slight excess must not drop any.
+    wanted = 1.05 * SAMPLE_TEXTS / F.col("n")
+    return known.join(F.broadcast(sizes), "lang").where(chance < wanted).select("text", "lang").distinct()
+
+
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows in which either is null do not count.
 
     The document frequency of every n-gram comes from all texts. The centroids come from
-    about ``SAMPLE_TEXTS`` texts a language: spherical k-means with ``CLUSTERS`` centroids.
+    about ``SAMPLE_TEXTS`` distinct texts a language: spherical k-means with ``CLUSTERS`` centroids.
     Without any text the model knows no language.
     """
     checkpoint_root(labelled.sparkSession)
@@ -86,15 +95,11 @@ def train(labelled: DataFrame) -> LanguageModel:
 
     counted = known.select("text").mapInArrow(frequencies, "feature long, texts long")
     rows = counted.groupBy("feature").agg(F.sum("texts").alias("texts")).toPandas()
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    total = int(sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    total = known.count()
     weights = np.full(FEATURES, np.log(1 + total))
     weights[rows["feature"]] = np.log((1 + total) / (1 + rows["texts"]))
     weights += 1e-3
 
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = known.join(F.broadcast(sizes), "lang").where(chance < SAMPLE_TEXTS / F.col("n")).select("text", "lang")
-
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
         vectors, letters = [], []
         for text in sorted(group["text"]):
@@ -114,7 +119,7 @@ def train(labelled: DataFrame) -> LanguageModel:
         )
 
     learned = (
-        sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid binary, usual binary").toPandas()
+        sampled_texts(known).groupBy("lang").applyInPandas(cluster, "lang string, centroid binary, usual binary").toPandas()
     ).sort_values(["lang", "centroid"])
     return LanguageModel(
         tuple(learned["lang"]),

@@ -43,6 +43,12 @@ def test_texts_in_no_language(spark, language_model):
     assert not any(r.accepted for r in got)
 
 
+def test_copies_do_not_enter_the_sample(spark):
+    texts = [f"ka lo {k}" for k in range(200)]
+    known = spark.createDataFrame([(t, "aa") for t in texts + texts[:1] * 20_000], "text STRING, lang STRING")
+    assert sorted(r.text for r in languages.sampled_texts(known).collect()) == sorted(texts)
+
+
 def test_without_labelled_texts_no_language_is_known(spark):
     model = languages.train(spark.createDataFrame([], "text STRING, lang STRING"))
     got = languages.identify(spark.createDataFrame([("ka lo",)], "text STRING"), model).collect()
