@@ -24,7 +24,7 @@ ROUNDS = 8
 # training texts of about its length have.
 REJECTION = 0.25
 
-_IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
+_IS_LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class LanguageModel:
 def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
     """The features of a whole text, how often each occurs, and the number of letters."""
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
-    letter = _IS_LETTER[np.minimum(points, 0xFFFF)]
+    letter = _IS_LETTER[points]
     n_letters = int(letter.sum())
     if not n_letters:
         return np.empty(0, np.int64), np.empty(0), 0

@@ -43,6 +43,11 @@ def test_texts_in_no_language(spark, language_model):
     assert not any(r.accepted for r in got)
 
 
+def test_letters_of_every_script_count():
+    adlam = "\U0001E922\U0001E923 \U0001E924"
+    assert languages.ngram_counts(adlam)[2] == 3
+
+
 def test_copies_do_not_enter_the_sample(spark):
     texts = [f"ka lo {k}" for k in range(200)]
     known = spark.createDataFrame([(t, "aa") for t in texts + texts[:1] * 20_000], "text STRING, lang STRING")
