@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveylens.llm.text_columns import with_fields
 from surveylens.session import checkpoint_root
 
 UNKNOWN = "und"
@@ -80,6 +81,7 @@ def train(labelled: DataFrame) -> LanguageModel:
 
     The document frequency of every n-gram comes from all texts. The centroids come from
     about ``SAMPLE_TEXTS`` distinct texts a language: spherical k-means with ``CLUSTERS`` centroids.
+    One task a language holds their n-grams, at most 6 * ``FEATURES`` bytes a text, never the texts.
     Without any text the model knows no language.
     """
     checkpoint_root(labelled.sparkSession)
@@ -100,16 +102,27 @@ def train(labelled: DataFrame) -> LanguageModel:
     weights[rows["feature"]] = np.log((1 + total) / (1 + rows["texts"]))
     weights += 1e-3
 
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for lang, text, key in zip(*(batch.column(c).to_pylist() for c in ("lang", "text", "key"))):
+                found, counts, n_letters = ngram_counts(text)
+                if n_letters:
+                    values = _vector(found, counts, weights).astype(np.float32)
+                    rows.append((lang, key, found.astype(np.uint16).tobytes(), values.tobytes(), _length_class(n_letters)))
+            columns = zip(*rows) if rows else [[]] * 5
+            types = (pa.string(), pa.int64(), pa.binary(), pa.binary(), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types)], ["lang", "key", "features", "values", "length"]
+            )
+
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
-        vectors, letters = [], []
-        for text in sorted(group["text"]):
-            found, counts, n_letters = ngram_counts(text)
-            if n_letters:
-                vector = np.zeros(FEATURES, np.float32)
-                vector[found] = _vector(found, counts, weights)
-                vectors.append(vector)
-                letters.append(_length_class(n_letters))
-        centroids, usual = _clustered(np.array(vectors), np.array(letters)) if vectors else ([], [])
+        group = group.sort_values(["key", "features"])
+        centroids, usual = _clustered(
+            [np.frombuffer(f, np.uint16) for f in group["features"]],
+            [np.frombuffer(v, np.float32) for v in group["values"]],
+            group["length"].to_numpy(),
+        )
         return pd.DataFrame(
             {
                 "lang": group["lang"].iloc[0],
@@ -119,7 +132,12 @@ def train(labelled: DataFrame) -> LanguageModel:
         )
 
     learned = (
-        sampled_texts(known).groupBy("lang").applyInPandas(cluster, "lang string, centroid binary, usual binary").toPandas()
+        sampled_texts(known)
+        .withColumn("key", F.xxhash64("text"))
+        .mapInArrow(vectors, "lang string, key long, features binary, values binary, length int")
+        .groupBy("lang")
+        .applyInPandas(cluster, "lang string, centroid binary, usual binary")
+        .toPandas()
     ).sort_values(["lang", "centroid"])
     return LanguageModel(
         tuple(learned["lang"]),
@@ -129,15 +147,28 @@ def train(labelled: DataFrame) -> LanguageModel:
     )
 
 
-def _clustered(vectors: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids of unit vectors, and the mean similarity to them by length of text."""
-    count = min(CLUSTERS, len(vectors))
-    centroids = vectors[np.linspace(0, len(vectors) - 1, count).astype(int)]
+def _clustered(
+    features: list[np.ndarray], values: list[np.ndarray], lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids of sparse unit vectors, and the mean similarity to them by length of text."""
+    count = min(CLUSTERS, len(features))
+    centroids = np.zeros((count, FEATURES))
+    for centroid, k in zip(centroids, np.linspace(0, len(features) - 1, count).astype(int)):
+        centroid[features[k]] = values[k]
+    sizes = np.array([len(f) for f in features])
+    feature, value = np.concatenate(features), np.concatenate(values)
+
+    def similarities() -> np.ndarray:
+        return np.stack([np.add.reduceat(value * c[feature], np.cumsum(sizes) - sizes) for c in centroids])
+
     for _ in range(ROUNDS):
-        nearest = (vectors @ centroids.T).argmax(axis=1)
-        sums = np.stack([vectors[nearest == k].sum(axis=0) if (nearest == k).any() else centroids[k] for k in range(count)])
-        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    similar = (vectors @ centroids.T).max(axis=1)
+        nearest = np.repeat(similarities().argmax(axis=0), sizes)
+        for k in range(count):
+            own = nearest == k
+            if own.any():
+                total = np.bincount(feature[own], value[own], FEATURES)
+                centroids[k] = total / np.linalg.norm(total)
+    similar = similarities().max(axis=0)
     seen = [k for k in range(16) if (lengths == k).any()]
     means = [similar[lengths == k].mean() for k in seen]
     return centroids, np.tile(np.interp(np.arange(16), seen, means), (count, 1))
@@ -175,6 +206,4 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
             ["language", "similarity", "accepted"],
         )
 
-    added = ["language", "similarity", "accepted"]
-    names = [c for c in documents.columns if c not in added]
-    return documents.select(*names, judged("text").alias("_judged")).select(*names, *[f"_judged.{c}" for c in added])
+    return with_fields(documents, judged("text"), ["language", "similarity", "accepted"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,9 @@ def _passes_luhn(digits: str) -> bool:
 def _valid(kind: str, text: str) -> bool:
     digits = re.sub(r"[^0-9]", "", text)
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+        # Leading zeros go first: Python reads no number of thousands of digits.
+        parts = [part.lstrip("0") or "0" for part in text.split(".")]
+        return all(len(part) <= 3 and int(part) <= 255 for part in parts)
     if kind == "card":
         return 13 <= len(digits) <= 19 and _passes_luhn(digits)
     return 9 <= len(digits) <= 15
@@ -189,11 +192,17 @@ def _reconciled(spans: list[Span], text: str) -> list[Span]:
 
 def _without_overlaps(spans: list[Span], fixed: list[Span]) -> list[Span]:
     """The longest spans that touch neither one another nor the fixed ones."""
-    taken = list(fixed)
-    for kind, start, end in sorted(spans, key=lambda s: (s[1] - s[2], s)):
-        if all(end <= a or b <= start for _, a, b in taken):
-            taken.append((kind, start, end))
-    return taken[len(fixed) :]
+    last = max((s[2] for s in chain(spans, fixed)), default=0)
+    covered = bytearray(last)
+    for _, start, end in fixed:
+        covered[start:end] = b"\1" * (end - start)
+    kept = []
+    for span in sorted(spans, key=lambda s: (s[1] - s[2], s)):
+        _, start, end = span
+        if covered.find(1, start, end) < 0:
+            covered[start:end] = b"\1" * (end - start)
+            kept.append(span)
+    return kept
 
 
 def find_personal_data(documents: DataFrame, weights: dict[str, np.ndarray] | None) -> DataFrame:

@@ -85,25 +85,16 @@ def drop_repeated_lines(
     A null text stays null and counts as one empty line.
     """
     bitmaps = keep_bitmaps(documents, min_chars, min_documents).checkpoint()
-    small = broadcast_if_small(
-        bitmaps.select(
-            F.struct("doc_id", "text_key").alias("_row"),
-            F.struct("n_dropped", "keep_runs").alias("_lines"),
-        )
-    )
-    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
-    kept = F.flatten(
-        F.transform("_lines.keep_runs", lambda run: F.slice(lines("text"), run["first"] + 1, run["length"]))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
+    changes = bitmaps.select(F.struct("doc_id", "text_key").alias("key"), "n_dropped", "keep_runs")
+    kept = F.flatten(F.transform("keep_runs", lambda run: F.slice(lines("text"), run["first"] + 1, run["length"])))
+    joined = documents.select(F.struct("*").alias("row"), key.alias("key"), "text").join(
+        broadcast_if_small(changes), "key", "left"
     )
-    names = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return (
-        documents.select(*names)
-        .withColumn("_row", row)
-        .join(small, "_row", "left")
-        .select(
-            *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in names],
-            F.size(lines("text")).cast("long").alias("n_lines"),
-            F.coalesce("_lines.n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
-        )
+    text = F.when(F.col("n_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    names = [c for c in documents.columns if c.lower() not in ("n_lines", "n_dropped")]
+    return joined.select(
+        *[(text if c.lower() == "text" else F.col("row")[c]).alias(c) for c in names],
+        F.size(lines("text")).cast("long").alias("n_lines"),
+        F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
     )

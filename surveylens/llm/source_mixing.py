@@ -101,21 +101,15 @@ def mix_sources(
     of its own. Documents without words are taken once or not at all. Repeated rows are
     treated alike.
     """
-    added = ("size", "source_size", "target", "copies")
-    names = [c for c in documents.columns if c not in added]
     plan = mixing_plan(documents, weights, share, max_copies)
-    plan = plan.select(F.col("source").alias("_source"), *[c for c in plan.columns if c != "source"])
-    return (
-        documents.select(*names, word_count("text").alias("size"))
-        .join(broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("_source")))
-        .select(
-            *names,
-            "size",
-            "source_size",
-            "target",
-            copies(max_copies, F.col("size"), _chance(), F.col("shift"), F.col("small_shift")).alias("copies"),
-        )
+    mixed = (
+        documents.select(F.struct("*").alias("row"), word_count("text").alias("size"), _chance().alias("chance"), "source")
+        .join(broadcast_if_small(plan.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("copies", copies(max_copies, F.col("size"), F.col("chance"), F.col("shift"), F.col("small_shift")))
     )
+    added = ["size", "source_size", "target", "copies"]
+    kept = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in added]
+    return mixed.select(*kept, *added)
 
 
 def _chance() -> Column:

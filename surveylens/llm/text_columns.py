@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The six ASCII white-space characters that separate words.
@@ -23,3 +25,13 @@ def lines(text: str) -> Column:
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def with_fields(documents: DataFrame, added: Column, names: Sequence[str]) -> DataFrame:
+    """The documents with the fields of a struct column, which replace columns of these names.
+
+    Columns of any other name stay, also those with dots in it.
+    """
+    packed = documents.select(F.struct("*").alias("row"), added.alias("added"))
+    kept = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in names]
+    return packed.select(*kept, *[F.col("added")[c].alias(c) for c in names])

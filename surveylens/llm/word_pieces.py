@@ -13,8 +13,9 @@ import heapq
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -26,9 +27,11 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Latin letters; where no piece joins one to another character, texts are split there.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-# Encoded text parts and checked pairs of pieces that each Python worker remembers,
-# some 250 bytes each.
-CACHED_PARTS, CACHED_PAIRS = 300_000, 100_000
+# Encoded text parts that each Python worker remembers, some 150 bytes each, and a power of
+# two of checked pairs of pieces.
+CACHED_PARTS, PAIR_BITS = 500_000, 20
+# Text parts looked up at once.
+PARTS_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)
@@ -133,102 +136,212 @@ def merged(text: str, ranks: dict[str, int], barred: str | None = None) -> list[
     return [p for p in parts if p is not None]
 
 
-def keeps_apart(left: str, right: str, vocabulary: Vocabulary) -> bool:
-    """Whether merging the text of two pieces gives these two pieces.
+class PieceTable:
+    """The mergeable pieces as arrays. Pieces are numbered from 1, best first; 0 is none."""
 
-    Replays the merges next to the border backwards. The pieces that touch there at some
-    moment would have merged across it if that came before the merge that followed. Among
-    equal pieces the left one is made first.
-    """
-    ranks, halves = vocabulary.ranks, vocabulary.halves
-    followed_by = float("inf")
-    while True:
-        if ranks.get(left + right, followed_by) < followed_by:
-            return False
-        if left in halves and (right not in halves or ranks[left] > ranks[right]):
-            followed_by, left = ranks[left], halves[left][1]
-        elif right in halves:
-            followed_by, right = ranks[right] + 0.5, halves[right][0]
-        else:
-            return True
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        texts = ["", *vocabulary.ranks]
+        numbers = {text: number for number, text in enumerate(texts)}
+        self.count = len(texts)
+        self.ids = np.array([0, *(vocabulary.ids[t] for t in vocabulary.ranks)], np.int32)
+        self.sizes = np.array([len(t) for t in texts], np.int32)
+        halves = [vocabulary.halves.get(t, ("", "")) for t in texts]
+        self.left_half, self.right_half = (np.array([numbers[h[k]] for h in halves], np.int64) for k in (0, 1))
+        # The longest shorter piece that each piece begins with.
+        prefixes = ((numbers.get(t[:k], 0) for k in range(len(t) - 1, 0, -1)) for t in texts)
+        self.shorter = np.array([next(filter(None, p), 0) for p in prefixes], np.int32)
+        joins = {
+            numbers[t[:k]] * self.count + numbers[t[k:]]: number
+            for number, t in enumerate(texts)
+            for k in range(1, len(t))
+            if t[:k] in numbers and t[k:] in numbers
+        }
+        self.join_pairs = np.array([-1, *sorted(joins)], np.int64)
+        self.join_results = np.array([0, *(joins[pair] for pair in sorted(joins))], np.int64)
+        self.known_pairs = np.full(1 << PAIR_BITS, -1, np.int64)
+        self.known_fits = np.zeros(1 << PAIR_BITS, bool)
+
+    def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that two neighbours would merge to, or 0."""
+        pairs = left * self.count + right
+        place = np.searchsorted(self.join_pairs, pairs, "right") - 1
+        return np.where(self.join_pairs[place] == pairs, self.join_results[place], 0)
+
+    def keeps_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the text of each two pieces gives these two pieces.
+
+        Replays the merges next to the border backwards. The pieces that touch there at some
+        moment would have merged across it if that came before the merge that followed. Among
+        equal pieces the left one is made first.
+        """
+        apart = np.ones(len(left), bool)
+        followed_by = np.full(len(left), np.inf)
+        rest = np.arange(len(left))
+        while len(rest):
+            both = self.joined(left, right)
+            goes_on = (both == 0) | (both >= followed_by)
+            apart[rest[~goes_on]] = False
+            left_made, right_made = self.left_half[left] > 0, self.left_half[right] > 0
+            goes_on &= left_made | right_made
+            undo_left = left_made & (~right_made | (left > right))
+            followed_by = np.where(undo_left, left, right + 0.5)[goes_on]
+            left, right = (
+                np.where(undo_left, self.right_half[left], left)[goes_on],
+                np.where(undo_left, right, self.left_half[right])[goes_on],
+            )
+            rest = rest[goes_on]
+        return apart
+
+    def fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """:meth:`keeps_apart`, remembering pairs; anything fits after no piece."""
+        pairs = left.astype(np.int64) * self.count + right
+        slots = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)
+        result = self.known_fits[slots]
+        new = np.flatnonzero(self.known_pairs[slots] != pairs)
+        if len(new):
+            distinct, place = np.unique(pairs[new], return_inverse=True)
+            first, second = np.divmod(distinct, self.count)
+            fit = (first == 0) | self.keeps_apart(first, second)
+            result[new] = fit[place]
+            self.known_pairs[slots[new]] = pairs[new]
+            # Two new pairs may share a slot: the one that stayed there counts.
+            stayed = np.searchsorted(distinct, self.known_pairs[slots[new]])
+            self.known_fits[slots[new]] = fit[stayed]
+        return result
+
+
+class _Numbers(dict):
+    """Numbers keys from 0 as they are looked up; ``new`` lists those not dealt with yet."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        self.new.append(key)
+        self[key] = len(self)
+        return len(self) - 1
 
 
 class Encoder:
-    """Turns texts into piece ids; remembers text parts and pairs it has seen."""
+    """Turns texts into piece ids, many text parts at a time; remembers parts it has seen."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.part = re.compile(vocabulary.part)
+        self.find_parts = re.compile(vocabulary.part).findall
+        self.table = PieceTable(vocabulary)
         self.pieces = ahocorasick.Automaton()
-        for text in vocabulary.ranks:
-            self.pieces.add_word(text, len(text))
+        for number, text in enumerate(vocabulary.ranks, 1):
+            self.pieces.add_word(text, number)
         self.pieces.make_automaton()
-        self.fits: dict[tuple[str, str], bool] = {}
-        self.seen: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a whole text, closed by the end id."""
-        ids: list[int] = []
-        if text:
-            seen = self.seen
-            for part in self.part.findall(SPACE + text.replace(" ", SPACE)):
-                known = seen.get(part)
-                if known is None:
-                    if len(seen) >= CACHED_PARTS:
-                        seen.clear()
-                    known = seen[part] = tuple(self._encode_part(part))
-                ids += known
-        ids.append(self.vocabulary.end_id)
-        return ids
-
-    def _encode_part(self, part: str) -> list[int]:
-        """The ids of a part. Characters outside the vocabulary become bytes and join nothing."""
-        ids = self.vocabulary.ids
-        # Longer pieces from the same start end later, so the longest stays.
-        longest = [0] * len(part)
-        for end, size in self.pieces.iter(part):
-            longest[end + 1 - size] = size
-        if 0 not in longest:
-            return [ids[p] for p in self._walk(part, longest)]
-        found, start = [], 0
-        for k, letter in enumerate(part + " "):
-            if k == len(part) or not longest[k]:
-                found += [ids[p] for p in self._walk(part[start:k], longest[start:k])]
-                found += [self.vocabulary.byte_ids[b] for b in letter.encode()] if k < len(part) else []
-                start = k + 1
-        return found
-
-    def _walk(self, text: str, longest: list[int]) -> list[str]:
-        """The pieces of a text whose characters are all in the vocabulary."""
-        ranks, fits = self.vocabulary.ranks, self.fits
-        found: list[str] = []
-        last, dead, at, length = "", 0, 0, len(text)
-        size = longest[0] if text else 0
-        while at < length:
-            while size:
-                piece = text[at : at + size]
-                if piece in ranks and not dead >> (at + size) & 1:
-                    if not last:
-                        break
-                    fit = fits.get((last, piece))
-                    if fit is None:
-                        if len(fits) >= CACHED_PAIRS:
-                            fits.clear()
-                        fit = fits[last, piece] = keeps_apart(last, piece, self.vocabulary)
-                    if fit:
-                        break
-                size -= 1
-            if size:
-                found.append(piece)
-                last = piece
-                at += size
-                size = longest[at] if at < length else 0
-            else:
-                dead |= 1 << at
-                size = len(found.pop())
-                at -= size
-                last = found[-1] if found else ""
-        return found
+        self._forget()
+
+    def _forget(self) -> None:
+        # Part k has the ids from starts[k] to starts[k + 1].
+        self.seen = _Numbers()
+        self.ids, self.starts = np.empty(0, np.int32), np.array([0])
+
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of whole texts, each closed by the end id, in one array, and where each ends."""
+        ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        parts, ends = array("i"), array("q")
+        for text in chain(texts, [None]):
+            if text:
+                parts.extend(map(self.seen.__getitem__, self.find_parts(SPACE + text.replace(" ", SPACE))))
+            if text is not None:
+                parts.append(self.seen[""])
+                ends.append(len(parts))
+            if ends and (text is None or len(parts) >= PARTS_AT_ONCE):
+                self._learn(self.seen.new)
+                numbers = np.array(parts)
+                first, length = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
+                through = np.cumsum(length)
+                ids.append(self.ids[np.repeat(first - through + length, length) + np.arange(through[-1])])
+                sizes.append(np.diff(through[np.array(ends) - 1], prepend=0))
+                parts, ends = array("i"), array("q")
+                if len(self.seen) >= CACHED_PARTS:
+                    self._forget()
+        return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new parts; the empty one is the end id.
+
+        Characters outside the vocabulary become bytes and join nothing.
+        """
+        if not parts:
+            return
+        text = "\0".join(parts) + "\0"
+        bounds = np.cumsum([0, *(len(p) + 1 for p in parts)])
+        pieces, unknown = self._walk(text, bounds[1:] - 1)
+        at = np.flatnonzero(pieces)
+        ids = self.table.ids[pieces[at]]
+        spelt = [[self.vocabulary.byte_ids[b] for b in text[k].encode()] for k in unknown]
+        closing = bounds[[k for k, p in enumerate(parts) if not p]]
+        at = np.concatenate((at, np.repeat(unknown, [len(s) for s in spelt]), closing))
+        order = np.argsort(at, kind="stable")
+        more = np.array([*chain.from_iterable(spelt), *[self.vocabulary.end_id] * len(closing)], np.int32)
+        self.starts = np.concatenate((self.starts, len(self.ids) + np.searchsorted(at[order], bounds[1:])))
+        self.ids = np.concatenate((self.ids, np.concatenate((ids, more))[order]))
+        parts.clear()
+
+    def _longest(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Longest pieces from the start of each text on, one after another.
+
+        Returns the number of the text, the place in it and the piece.
+        """
+        found = np.fromiter(chain.from_iterable(self.pieces.iter_long("\0".join(texts))), np.int64).reshape(-1, 2)
+        places = found[:, 0] + 1 - self.table.sizes[found[:, 1]]
+        bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        which = np.searchsorted(bounds, places, "right") - 1
+        return which, places - bounds[which], found[:, 1]
+
+    def _walk(self, text: str, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece that starts at each character, or 0, and the places of unknown characters.
+
+        No piece passes a stop. Every run of characters in the vocabulary between stops is a
+        walk of its own; all take their steps together.
+        """
+        table = self.table
+        _, places, pieces = self._longest([text])
+        longest = np.full(len(text), -1)  # the longest piece from here, or -1 where nobody looked
+        longest[places] = pieces
+        open_pieces = np.zeros(len(text) + 1, np.int64)
+        open_pieces[places] += 1
+        np.subtract.at(open_pieces, places + table.sizes[pieces], 1)
+        outside = np.cumsum(open_pieces[:-1]) == 0
+        longest[outside] = 0
+        at = places[np.concatenate(([True], outside))[places]]
+        outside[stops] = False
+
+        chosen = np.zeros(len(text), np.int64)
+        failed = np.zeros(len(text), bool)  # one bit for each position that leads nowhere
+        before = np.arange(len(text))  # where the piece that ends here starts
+        piece, last = longest[at], np.zeros(len(at), np.int64)
+        while len(at):
+            end = at + table.sizes[piece]
+            none = piece == 0
+            fit = ~none & ~failed[end]
+            fit[fit] = table.fits(last[fit], piece[fit])
+            chosen[at[fit]] = piece[fit]
+            before[end[fit]] = at[fit]
+            new = end[fit][longest[end[fit]] < 0]
+            if len(new):
+                tails = zip(new.tolist(), stops[np.searchsorted(stops, new)].tolist())
+                which, places, pieces = self._longest([text[a:b] for a, b in tails])
+                longest[new[which] + places] = pieces
+            # Where no piece fits, step back and try a shorter one there.
+            failed[at[none]] = True
+            back = before[at[none]]
+            again = chosen[back]
+            chosen[back] = 0
+            last[none] = chosen[before[back]]
+            last[fit] = piece[fit]
+            piece = np.where(fit, longest[end], table.shorter[piece])
+            piece[none] = again
+            at = np.where(fit, end, at)
+            at[none] = back
+            going = ~fit | (piece > 0)
+            at, piece, last = at[going], piece[going], last[going]
+        return chosen, np.flatnonzero(outside)
 
 
 @functools.lru_cache(maxsize=2)
@@ -236,10 +349,26 @@ def _encoder(model: bytes) -> Encoder:
     return Encoder(load_vocabulary(model))
 
 
-def decode(ids: list[int], vocabulary: Vocabulary) -> str:
-    """The text of piece ids, without the space put before the first word."""
-    text = b"".join(map(vocabulary.surfaces.__getitem__, ids)).decode("utf-8", "replace")
-    return text.removeprefix(" ")
+class Decoder:
+    """Turns piece ids into texts."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.letters = np.frombuffer(b"".join(vocabulary.surfaces), np.uint8)
+        self.sizes = np.array([len(s) for s in vocabulary.surfaces])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of piece ids, without the space put before the first word."""
+        sizes = self.sizes[ids]
+        through = np.cumsum(sizes)
+        total = int(through[-1]) if len(ids) else 0
+        places = np.repeat(self.starts[ids] - through + sizes, sizes) + np.arange(total)
+        return self.letters[places].tobytes().decode("utf-8", "replace").removeprefix(" ")
+
+
+@functools.lru_cache(maxsize=2)
+def _decoder(model: bytes) -> Decoder:
+    return Decoder(load_vocabulary(model))
 
 
 def read_model(folder: str | None = None) -> bytes:
@@ -256,13 +385,9 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model)
         # One flat array holds the ids of a batch; lists of numbers would take many times as much.
-        ids, ends = array("i"), array("i", [0])
-        for text in texts:
-            ids.extend(encoder.encode(text.as_py() or ""))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(ids, np.int32)))
+        ids, ends = _encoder(model).encode(text.as_py() or "" for text in texts)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
 
     return documents.withColumn("piece_ids", encoded("text"))
 
@@ -272,8 +397,8 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        vocabulary = load_vocabulary(model)
+        decoder = _decoder(model)
         values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-        return pa.array((decode(values[a:b].tolist(), vocabulary) for a, b in pairwise(ends)), pa.string())
+        return pa.array((decoder.decode(values[a:b]) for a, b in pairwise(ends)), pa.string())
 
     return encoded.withColumn("decoded_text", decoded("piece_ids"))
