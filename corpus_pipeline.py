@@ -21,14 +21,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null texts and those without a letter go. If no document has a language, all go.
     """
-    judged = languages.identify(docs, languages.train(docs))
-    return judged.where("accepted").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    judged = languages.identify(rows, languages.train(docs))
+    return judged.where("accepted").select("row.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that another document keeps for them."""
-    kept = repeated_lines.drop_repeated_lines(docs).select(docs.columns)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    kept = repeated_lines.drop_repeated_lines(rows)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return kept.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +40,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Documents without a doc_id or without words are no duplicates of others.
     """
     repeated = near_duplicates.near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(repeated.checkpoint()), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(repeated.checkpoint()), "doc_id", "left_anti").select(
+        *[F.col(f"`{c}`") for c in docs.columns]
+    )
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it: not at all, once or twice."""
-    mixed = source_mixing.mix_sources(docs.withColumn("_row", F.struct(*docs.columns)))
-    return mixed.select("_row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("_row.*")
+    mixed = source_mixing.mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "text", "source"))
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
