@@ -16,9 +16,12 @@ from surveylens.llm import (
     personal_data,
     quality_rules,
     repeated_lines,
+    shingle_join,
+    source_divergence,
     source_mixing,
     toxicity,
     vector_search,
+    whitening,
     word_pieces,
 )
 from surveylens.llm.joins import broadcast_if_small
@@ -128,3 +131,38 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans")
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 16 leading directions of their covariance, one row a direction."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    grid = whitening.on_grid(vectors, "vec_id", "embedding").checkpoint()
+    fit = whitening.fit_whitening(grid, components=16)
+    if fit is None:
+        return spark.createDataFrame([], WHITENED_SCHEMA)
+    rows = whitening.whiten(grid, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.lit(fit.explained.tolist() or [0.0])
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+WHITENED_SCHEMA = """
+vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double
+"""
+
+
+def source_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their terms, and by which ones."""
+    return source_divergence.source_divergence(_documents(spark, folder).select("text", "lang", "source"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their distinct runs of four words."""
+    return shingle_join.similar_text_groups(_documents(spark, folder), shingle_words=4, percent=85)
