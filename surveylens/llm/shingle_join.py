@@ -20,8 +20,9 @@ from surveylens.llm.components import connected_components
 from surveylens.llm.joins import broadcast_if_small
 from surveylens.session import checkpoint_root
 
-# Parts of the global order.
-FRAGMENTS = 16
+# Parts of the global order, and how many are counted before pairs that can no longer reach the
+# wanted similarity are given up.
+FRAGMENTS, FIRST_FRAGMENTS = 16, 3
 # Shingles that stand behind all others, most frequent last. The order changes the work, never
 # the result, so rarer ones need no exact count.
 FREQUENT = 1 << 20
@@ -92,7 +93,8 @@ def similar_text_groups(documents: DataFrame, shingle_words: int = 5, percent: i
         .agg(F.min("doc_id").alias("first_id"))
         .checkpoint()
     )
-    distinct = sketched.join(sets, (sets["set_key"] == sketched["set_key"]) & (F.col("doc_id") == F.col("first_id")), "left_semi")
+    first_ids = sets.select(F.col("first_id").alias("doc_id"))
+    distinct = sketched.where("n_shingles > 0").join(broadcast_if_small(first_ids), "doc_id", "left_semi")
     postings = distinct.select(
         "doc_id", F.col("n_shingles").cast("int").alias("size"), F.posexplode("first_shingles").alias("place", "shingle")
     )
@@ -101,7 +103,7 @@ def similar_text_groups(documents: DataFrame, shingle_words: int = 5, percent: i
 
     leaders = members.groupBy("shingle").agg(F.min(F.struct("place", "doc_id", "size")).alias("leader"))
     to_leader = _pairs(members.join(leaders, "shingle"), F.col("leader"), percent).checkpoint()
-    links = _linked(texts, to_leader, shingle_words, percent, frequent).checkpoint()
+    links = _linked(texts, to_leader, shingle_words, percent, frequent)
     groups = connected_components(links)
 
     # A shingle with two holders has had its only pair compared.
@@ -166,40 +168,66 @@ def _pairs(met: DataFrame, other: Column, percent: int) -> DataFrame:
 def _linked(
     texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]
 ) -> DataFrame:
-    """The pairs whose overlaps, counted by fragment, add up to enough."""
+    """The pairs whose overlaps, counted by fragment, add up to enough.
+
+    The first fragments already rule out most pairs that only share a passage.
+    """
+    pairs = pairs.withColumn("overlap", F.lit(0).cast("long"))
+    for numbers in (range(FIRST_FRAGMENTS), range(FIRST_FRAGMENTS, FRAGMENTS)):
+        ids = pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct().checkpoint()
+        fragments = (
+            texts.join(broadcast_if_small(ids), "doc_id", "left_semi")
+            .mapInArrow(
+                _fragments(numbers, shingle_words, frequent),
+                "doc_id long, fragment int, shingles array<long>, size long, later long",
+            )
+            .checkpoint()
+        )
+        one, other = (
+            fragments.select(F.col("doc_id").alias(side), "fragment", F.struct("shingles", "size", "later").alias(f"of_{side}"))
+            for side in ("one", "other")
+        )
+        overlap = F.col("overlap") + F.sum(F.size(F.array_intersect("of_one.shingles", "of_other.shingles")))
+        most = F.col("overlap") + F.least("later_one", "later_other")
+        pairs = (
+            other.join(broadcast_if_small(pairs), "other")
+            .join(one, ["one", "fragment"])
+            .groupBy(
+                "one",
+                "other",
+                "overlap",
+                (F.col("of_one.size") + F.col("of_other.size")).alias("sizes"),
+                F.col("of_one.later").alias("later_one"),
+                F.col("of_other.later").alias("later_other"),
+            )
+            .agg(overlap.alias("counted"))
+            .drop("overlap")
+            .withColumnRenamed("counted", "overlap")
+            .where((100 + percent) * most >= percent * F.col("sizes"))
+            .select("one", "other", "overlap")
+            .checkpoint()
+        )
+    return pairs.select("one", "other")
+
+
+def _fragments(numbers: range, shingle_words: int, frequent: tuple[np.ndarray, np.ndarray]) -> Callable:
+    """Cuts sets into these fragments; the first one is there even if it is empty."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rare shingles are spread evenly; frequent ones make the last fragment.
         bounds = np.arange(1, FRAGMENTS, dtype=np.int64) * ((1 << (64 - _RANK_BITS)) // (FRAGMENTS - 1))
         for batch in batches:
-            ids, numbers, parts, sizes = [], [], [], []
+            rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 places = ordered(fingerprints.shingle_set(text, shingle_words), frequent)
-                for number, part in enumerate(np.split(places, np.searchsorted(places, bounds))):
-                    if len(part):
-                        ids.append(doc_id)
-                        numbers.append(number)
-                        parts.append(part)
-                        sizes.append(len(places))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(parts, pa.list_(pa.int64())), pa.array(sizes, pa.int64())],
-                ["doc_id", "fragment", "shingles", "size"],
-            )
-
-    ids = pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct().checkpoint()
-    fragments = (
-        texts.join(broadcast_if_small(ids), "doc_id", "left_semi")
-        .mapInArrow(cut, "doc_id long, fragment int, shingles array<long>, size long")
-        .checkpoint()
-    )
-    one = fragments.select(F.col("doc_id").alias("one"), "fragment", F.col("shingles").alias("a"), F.col("size").alias("size_a"))
-    other = fragments.select(F.col("doc_id").alias("other"), "fragment", F.col("shingles").alias("b"), F.col("size").alias("size_b"))
-    overlap, union = F.col("overlap"), F.col("size_a") + F.col("size_b") - F.col("overlap")
-    return (
-        pairs.join(one, "one")
-        .join(other, ["other", "fragment"])
-        .groupBy("one", "other", "size_a", "size_b")
-        .agg(F.sum(F.size(F.array_intersect("a", "b"))).alias("overlap"))
-        .where(100 * overlap >= percent * union)
-        .select("one", "other")
-    )
+                parts = np.split(places, np.searchsorted(places, bounds))
+                later = sum(len(part) for part in parts[numbers.stop :])
+                rows += [
+                    (doc_id, k, parts[k], len(places), later) for k in numbers if len(parts[k]) or k == numbers.start
+                ]
+            columns = zip(*rows) if rows else [[]] * 5
+            types = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.int64(), pa.int64())
+            names = ["doc_id", "fragment", "shingles", "size", "later"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    return cut

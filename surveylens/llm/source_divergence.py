@@ -78,8 +78,8 @@ def merged_runs(runs: DataFrame) -> DataFrame:
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([last, table]) if last is not None else table
-            sums = table.group_by(["lang", "term", "source"], use_threads=False).aggregate([("n", "sum"), ("texts", "sum")])
-            sums = sums.rename_columns(["lang", "term", "source", "n", "texts"])
+            sums = table.group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum"), ("texts", "sum")])
+            sums = sums.rename_columns(["lang", "source", "term", "n", "texts"])
             # The last term may go on in the next batch.
             last = sums.slice(max(0, len(sums) - 1))
             yield from sums.slice(0, max(0, len(sums) - 1)).to_batches()
@@ -87,7 +87,7 @@ def merged_runs(runs: DataFrame) -> DataFrame:
             yield from last.to_batches()
 
     in_order = runs.repartition("lang", "term").sortWithinPartitions("lang", "term", "source")
-    return in_order.mapInArrow(add_up, "lang string, term string, source string, n long, texts long")
+    return in_order.mapInArrow(add_up, _RUN)
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
