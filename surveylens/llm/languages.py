@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveylens.llm.text_columns import with_fields
+from surveylens.llm.text_columns import each_text, with_fields
 from surveylens.session import checkpoint_root
 
 UNKNOWN = "und"
@@ -90,7 +90,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(FEATURES, np.int64)
         for batch in batches:
-            for text in batch.column("text").to_pylist():
+            for text in each_text(batch.column("text")):
                 seen[ngram_counts(text)[0]] += 1
         feature = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(feature), pa.array(seen[feature])], ["feature", "texts"])
@@ -196,7 +196,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("struct<language string, similarity double, accepted boolean>")
     def judged(texts: pa.Array) -> pa.Array:
-        rows = [judge(t) for t in texts.to_pylist()]
+        rows = [judge(t) for t in each_text(texts)]
         return pa.StructArray.from_arrays(
             [
                 pa.array([r[0] for r in rows], pa.string()),

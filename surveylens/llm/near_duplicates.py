@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from surveylens.llm import fingerprints
 from surveylens.llm.components import connected_components
 from surveylens.llm.joins import broadcast_if_small
+from surveylens.llm.text_columns import each_text
 from surveylens.session import checkpoint_root
 
 # Registers in a band. With 51 bands of 5, a pair of similarity 0.8 shares no band
@@ -90,7 +91,7 @@ def _sketches(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, bands = [], [], []
-            for text in batch.column("text").to_pylist():
+            for text in each_text(batch.column("text")):
                 shingles = fingerprints.shingle_set(text, shingle_words)
                 sizes.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))

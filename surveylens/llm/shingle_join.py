@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from surveylens.llm import fingerprints
 from surveylens.llm.components import connected_components
 from surveylens.llm.joins import broadcast_if_small
+from surveylens.llm.text_columns import each_text
 from surveylens.session import checkpoint_root
 
 # Parts of the global order, and how many are counted before pairs that can no longer reach the
@@ -36,7 +37,7 @@ def frequent_shingles(documents: DataFrame, shingle_words: int) -> tuple[np.ndar
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [fingerprints.shingle_set(t, shingle_words) for t in batch.column("text").to_pylist()]
+            sets = [fingerprints.shingle_set(t, shingle_words) for t in each_text(batch.column("text"))]
             shingles, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
             often = counts >= REPORTED
             yield pa.RecordBatch.from_arrays(
@@ -131,7 +132,7 @@ def _first_shingles(shingle_words: int, percent: int, frequent: tuple[np.ndarray
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, firsts = [], [], []
-            for text in batch.column("text").to_pylist():
+            for text in each_text(batch.column("text")):
                 shingles = fingerprints.shingle_set(text, shingle_words)
                 # A similar set holds at least so many of these, so one of the others or the next.
                 least = -(-percent * len(shingles) // 100)
@@ -218,7 +219,7 @@ def _fragments(numbers: range, shingle_words: int, frequent: tuple[np.ndarray, n
         bounds = np.arange(1, FRAGMENTS, dtype=np.int64) * ((1 << (64 - _RANK_BITS)) // (FRAGMENTS - 1))
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), each_text(batch.column("text"))):
                 places = ordered(fingerprints.shingle_set(text, shingle_words), frequent)
                 parts = np.split(places, np.searchsorted(places, bounds))
                 later = sum(len(part) for part in parts[numbers.stop :])

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +36,8 @@ def with_fields(documents: DataFrame, added: Column, names: Sequence[str]) -> Da
     packed = documents.select(F.struct("*").alias("row"), added.alias("added"))
     kept = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in names]
     return packed.select(*kept, *[F.col("added")[c].alias(c) for c in names])
+
+
+def each_text(texts: pa.Array) -> Iterator[str | None]:
+    """The texts of an Arrow batch one after another, so that only one is held twice."""
+    return (text.as_py() for text in texts)

@@ -13,7 +13,7 @@ import heapq
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveylens.llm.text_columns import each_text
+
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Latin letters; where no piece joins one to another character, texts are split there.
@@ -233,9 +235,10 @@ class Encoder:
         for number, text in enumerate(vocabulary.ranks, 1):
             self.pieces.add_word(text, number)
         self.pieces.make_automaton()
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the remembered parts."""
         # Part k has the ids from starts[k] to starts[k + 1].
         self.seen = _Numbers()
         self.ids, self.starts = np.empty(0, np.int32), np.array([0])
@@ -259,7 +262,7 @@ class Encoder:
                 sizes.append(np.diff(through[np.array(ends) - 1], prepend=0))
                 parts, ends = array("i"), array("q")
                 if len(self.seen) >= CACHED_PARTS:
-                    self._forget()
+                    self.forget()
         return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
 
     def _learn(self, parts: list[str]) -> None:
@@ -384,10 +387,16 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
     """
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        # One flat array holds the ids of a batch; lists of numbers would take many times as much.
-        ids, ends = _encoder(model).encode(text.as_py() or "" for text in texts)
-        return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(model)
+        try:
+            for texts in batches:
+                # One flat array holds the ids of a batch; lists of numbers would take many times as much.
+                ids, ends = encoder.encode(text or "" for text in each_text(texts))
+                yield pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
+        finally:
+            # The worker's next task may need the memory for other work.
+            encoder.forget()
 
     return documents.withColumn("piece_ids", encoded("text"))
 
