@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveylens.llm import fingerprints
@@ -19,7 +19,7 @@ from surveylens.session import checkpoint_root
 # Registers in a band. With 51 bands of 5, a pair of similarity 0.8 shares no band
 # about once in 600 million times.
 BAND_ROWS = 5
-# Documents compared at once; larger candidate groups are split into such blocks.
+# Documents compared at once; larger candidate groups are split into pairs of such blocks.
 BLOCK_DOCUMENTS = 1000
 
 
@@ -36,8 +36,8 @@ def near_duplicate_groups(
 
     Texts without a word (null, empty, white space) have no shingles and form
     groups of their own; a text shorter than a shingle counts as one shingle.
-    Repeated rows count as copies of each other. Rows without a doc_id take no part:
-    they are kept and get no component.
+    Repeated rows count as copies of each other. Rows without a doc_id take no
+    part: they are kept and get no component.
 
     Documents with equal sets collapse first, so copies cost nothing afterwards.
     The remaining ones meet in bands of HyperMinHash registers; each bucket's
@@ -116,46 +116,28 @@ def _sketches(shingle_words: int):
 def _links(
     documents: DataFrame, members: DataFrame, shingle_words: int, similarity: float
 ) -> DataFrame:
-    """Verified links that connect whatever is similar in each candidate group.
-
-    Large groups are cut into blocks. Each block is first compared within itself and with the
-    group's leader, which joins nearly all of a group of near copies. Only members that this
-    leaves apart from the leader are then compared with the other blocks.
-    """
-    block_count = F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int")
-
-    def block(count: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def compared(meetings: DataFrame) -> DataFrame:
-        return (
-            documents.select(F.col("doc_id").cast("long"), "text")
-            .join(broadcast_if_small(meetings.distinct().checkpoint()), "doc_id")
-            .groupBy("leader", "block", "part")
-            .applyInArrow(_compare(shingle_words, similarity), "one long, other long")
+    """Verified links among the members of each candidate group."""
+    sizes = members.groupBy("leader").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("blocks")
+    )
+    meetings = (
+        members.join(sizes, "leader")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            "doc_id",
+            "leader",
+            F.least("own", "other").alias("low"),
+            F.greatest("own", "other").alias("high"),
         )
-
-    sizes = members.groupBy("leader").agg(block_count.alias("blocks"))
-    placed = members.join(sizes, "leader").checkpoint()
-    whole = F.lit(0).alias("part")
-    leaders = sizes.select(F.col("leader").alias("doc_id"), "leader", every("blocks").alias("block"), whole)
-    links = compared(placed.select("doc_id", "leader", block("blocks").alias("block"), whole).union(leaders))
-    large = placed.where("blocks > 1")
-    if large.isEmpty():
-        return links
-
-    links = links.checkpoint()
-    groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    labelled = large.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    leading = labelled.where("doc_id = leader").select("leader", F.col("component").alias("leading"))
-    apart = labelled.join(leading, "leader").where("component <> leading")
-    parts = apart.groupBy("leader").agg(block_count.alias("parts"))
-    apart_blocks = apart.join(parts, "leader").select("doc_id", "leader", every("blocks").alias("block"), block("parts").alias("part"))
-    all_blocks = large.join(parts, "leader").select("doc_id", "leader", block("blocks").alias("block"), every("parts").alias("part"))
-    return links.union(compared(apart_blocks.union(all_blocks)))
+        .checkpoint()
+    )
+    return (
+        documents.select(F.col("doc_id").cast("long"), "text")
+        .join(broadcast_if_small(meetings), "doc_id")
+        .groupBy("leader", "low", "high")
+        .applyInArrow(_compare(shingle_words, similarity), "one long, other long")
+    )
 
 
 def _compare(shingle_words: int, similarity: float):

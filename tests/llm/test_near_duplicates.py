@@ -77,16 +77,3 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(k + 1, k) for k in range(100)] + [(500, 501)], "one BIGINT, other BIGINT")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {k: 0 for k in range(101)} | {500: 500, 501: 500}
-
-
-def test_a_large_group_of_near_copies_sends_each_text_a_few_times(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 20)
-    words = [f"w{k}" for k in range(80)]
-    rows = [(k, " ".join([*words[:40], f"x{k}", *words[41:]])) for k in range(300)]
-    met = []
-    compare = near_duplicates.broadcast_if_small
-    monkeypatch.setattr(near_duplicates, "broadcast_if_small", lambda t: met.append(t.count()) or compare(t))
-    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
-    assert {r.component_id for r in got} == {0}
-    # A text has a few leaders, from different bands; meeting all 15 blocks of each takes 15 times as many.
-    assert sum(met) <= 8 * len(rows)
