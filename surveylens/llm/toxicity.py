@@ -70,7 +70,8 @@ def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes
     The ordinary dictionary holds the commonest words, the commonest last, where they are
     cheapest to refer to. The toxic one holds strings of words that are commoner in toxic
     texts and hardly occur in ordinary ones, chosen so that few of them cover all toxic
-    texts ``COVER`` times.
+    texts ``COVER`` times. The trainer of the compression library is not used: it keeps what is
+    frequent in toxic texts, which is mostly ordinary language.
     """
     in_toxic, in_ordinary = _text_frequencies(toxic), _text_frequencies(ordinary)
     share, ordinary_share = 1 / len(toxic), 1 / len(ordinary)
@@ -180,6 +181,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     if not toxic or not ordinary or len({y for _, y in judging}) < 2:
         return constant
     common, telling = train_dictionaries(toxic, ordinary)
+    # A reference to fewer bytes costs as much as the bytes themselves.
     if len(telling) < 8:
         return constant
     features = np.array([compression_gains(t, common, telling) for t, _ in judging])
