@@ -34,6 +34,8 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 CACHED_PARTS, PAIR_BITS = 500_000, 20
 # Text parts looked up at once.
 PARTS_AT_ONCE = 200_000
+# Rows of a batch whose ids a worker holds at once.
+ROWS_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -380,6 +382,12 @@ def read_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
     """Add ``piece_ids``, the ids of each whole text with the end id, replacing such a column.
 
@@ -390,7 +398,7 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model)
         try:
-            for texts in batches:
+            for texts in _slices(batches):
                 # One flat array holds the ids of a batch; lists of numbers would take many times as much.
                 ids, ends = encoder.encode(text or "" for text in each_text(texts))
                 yield pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
@@ -405,9 +413,10 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``decoded_text``, the text of each row's ``piece_ids``; null gives an empty text."""
 
     @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _decoder(model)
-        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-        return pa.array((decoder.decode(values[a:b]) for a, b in pairwise(ends)), pa.string())
+        for ids in _slices(batches):
+            values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+            yield pa.array((decoder.decode(values[a:b]) for a, b in pairwise(ends)), pa.string())
 
     return encoded.withColumn("decoded_text", decoded("piece_ids"))

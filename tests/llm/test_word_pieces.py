@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from conftest import data_dir
 
-from surveylens.llm.word_pieces import decode_texts, encode_texts, read_model
+from surveylens.llm.word_pieces import ROWS_AT_ONCE, decode_texts, encode_texts, read_model
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +18,7 @@ def library():
 
 def compare(spark, library, texts: list[str | None]) -> None:
     model = read_model()
-    table = spark.createDataFrame(list(enumerate(texts)), "k INT, text STRING")
+    table = spark.createDataFrame(list(enumerate(texts)), "k INT, text STRING").coalesce(1)
     for r in decode_texts(encode_texts(table, model), model).collect():
         ids = library.encode(r.text or "", add_eos=True)
         assert r.piece_ids == ids, repr((r.text or "")[:200])
@@ -38,3 +38,8 @@ def test_odd_texts(spark, library):
 def test_whole_documents(spark, library):
     documents = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
     compare(spark, library, [r.text for r in documents.select("text").collect()])
+
+
+def test_more_rows_than_a_worker_holds_at_once(spark, library):
+    compare(spark, library, [None if k % 5 == 0 else f"row {k} " * (k % 3) for k in range(2 * ROWS_AT_ONCE + 7)])
+    compare(spark, library, [])
