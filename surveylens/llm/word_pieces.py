@@ -31,11 +31,11 @@ SPACE = "▁"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Encoded text parts that each Python worker remembers, some 150 bytes each, and a power of
 # two of checked pairs of pieces.
-CACHED_PARTS, PAIR_BITS = 500_000, 20
+CACHED_PARTS, PAIR_BITS = 250_000, 20
 # Text parts looked up at once.
-PARTS_AT_ONCE = 200_000
+PARTS_AT_ONCE = 100_000
 # Rows of a batch whose ids a worker holds at once.
-ROWS_AT_ONCE = 1_000
+ROWS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
