@@ -14,7 +14,7 @@ from surveylens.session import checkpoint_root
 
 # Vectors and queries that one task compares; each pair of blocks is a task of its own.
 VECTOR_BLOCK = 16_384
-QUERY_BLOCK = 2_048
+QUERY_BLOCK = 16_384
 # Queries estimated at once within a task, which bounds its memory.
 QUERY_TILE = 128
 # Standard deviations that an estimate's error bound spans.
@@ -59,14 +59,17 @@ def index_vectors(vectors: DataFrame) -> DataFrame:
 
     Null and zero vectors and those with a null or non-finite component are left out, as are
     rows without a vec_id. Of several vectors with one vec_id the smallest counts. Nothing is
-    fitted: the rotation depends on the number of components only.
+    fitted: the rotation depends on the number of components only. Single-precision vectors
+    stay so, which halves what is stored and shuffled; all others become double.
     """
+    single_precision = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    kind = "array<float>" if single_precision else "array<double>"
     usable = F.forall(
         "embedding",
         lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")),
     ) & F.exists("embedding", lambda x: x != 0)
     single = (
-        vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+        vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
         .where(usable & F.col("vec_id").isNotNull())
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
@@ -75,7 +78,7 @@ def index_vectors(vectors: DataFrame) -> DataFrame:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for table in _same_size(pa.Table.from_batches([batch])):
-                codes, lengths, agreement = encode(_matrix(table.column("embedding")))
+                codes, lengths, agreement = encode(_matrix(table.column("embedding")).astype(np.float64))
                 added = {
                     "code": pa.array([c.tobytes() for c in codes], pa.binary()),
                     "length": pa.array(lengths),
@@ -86,7 +89,7 @@ def index_vectors(vectors: DataFrame) -> DataFrame:
                 yield from table.to_batches()
 
     return single.mapInArrow(
-        code, "vec_id long, embedding array<double>, code binary, length double, agreement double"
+        code, f"vec_id long, embedding {kind}, code binary, length double, agreement double"
     )
 
 
@@ -100,8 +103,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20) -> Da
     take part.
 
     Blocks of queries meet blocks of vectors. In each meeting the codes give every inner
-    product within an error bound; only vectors that may be among the nearest by it are
-    scored on their original components. A meeting returns ``count`` rows a query at most.
+    product within an error bound. The ``count`` best estimates are scored on their original
+    components first; then only those vectors that may still beat them by their bound. A
+    meeting returns ``count`` rows a query at most. The original vectors travel with their
+    codes: a query may need a tenth of all vectors scored, and sending pairs for those would
+    take far more bytes than a block of vectors, which thousands of queries share.
     """
     checkpoint_root(vectors.sparkSession)
     coded = index_vectors(vectors).checkpoint()
@@ -141,16 +147,20 @@ def _meet(count: int):
             originals = _matrix(vectors.column("embedding"))
             codes = np.array([np.frombuffer(c, np.uint8) for c in vectors.column("code").to_pylist()])
             lengths, agreement = (vectors.column(c).to_numpy() for c in ("length", "agreement"))
-            query_ids, asked = queries.column("vec_id").to_numpy(), _matrix(queries.column("embedding"))
+            query_ids = queries.column("vec_id").to_numpy()
+            asked = _matrix(queries.column("embedding")).astype(np.float64)
             for start in range(0, len(asked), QUERY_TILE):
                 tile = slice(start, start + QUERY_TILE)
                 estimates, bounds = estimate(asked[tile], codes, lengths, agreement)
                 own = query_ids[tile, None] == ids
-                sure = np.where(own, -np.inf, estimates - bounds)
-                least = max(0, len(ids) - count - 1)
-                floor = np.partition(sure, least, axis=1)[:, least : least + 1]
-                for k, likely in enumerate((estimates + bounds >= floor) & ~own):
-                    near = np.flatnonzero(likely)
+                likely = ~own
+                if len(ids) > count:
+                    first = np.argpartition(np.where(own, -np.inf, estimates), -count, axis=1)[:, -count:]
+                    floor = np.einsum("qcd,qd->qc", originals[first], asked[tile]).min(axis=1, keepdims=True)
+                    likely &= estimates + bounds >= floor
+                    np.put_along_axis(likely, first, True, axis=1)
+                for k, row in enumerate(likely):
+                    near = np.flatnonzero(row)
                     scores = (originals[near] * asked[start + k]).sum(axis=1)
                     best = np.lexsort((ids[near], -scores))[:count]
                     found.append((np.full(len(best), query_ids[start + k]), ids[near[best]], scores[best]))
