@@ -67,20 +67,20 @@ def _length_class(n_letters: int) -> int:
     return min(15, n_letters.bit_length())
 
 
-def sampled_texts(known: DataFrame) -> DataFrame:
-    """About ``SAMPLE_TEXTS`` distinct texts of each language, or all if there are fewer."""
+def sampled_texts(known: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """About ``sample_texts`` distinct texts of each language, or all if there are fewer."""
     sizes = known.groupBy("lang").agg(F.approx_count_distinct("text", 0.02).alias("n"))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     # Few distinct texts are counted nearly exactly, but a slight excess must not drop any.
-    wanted = 1.05 * SAMPLE_TEXTS / F.col("n")
+    wanted = 1.05 * sample_texts / F.col("n")
     return known.join(F.broadcast(sizes), "lang").where(chance < wanted).select("text", "lang").distinct()
 
 
-def train(labelled: DataFrame) -> LanguageModel:
+def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows in which either is null do not count.
 
     The document frequency of every n-gram comes from all texts. The centroids come from
-    about ``SAMPLE_TEXTS`` distinct texts a language: spherical k-means with ``CLUSTERS`` centroids.
+    about ``sample_texts`` distinct texts a language: spherical k-means with ``CLUSTERS`` centroids.
     One task a language holds their n-grams, at most 6 * ``FEATURES`` bytes a text, never the texts.
     Without any text the model knows no language.
     """
@@ -132,7 +132,7 @@ def train(labelled: DataFrame) -> LanguageModel:
         )
 
     learned = (
-        sampled_texts(known)
+        sampled_texts(known, sample_texts)
         .withColumn("key", F.xxhash64("text"))
         .mapInArrow(vectors, "lang string, key long, features binary, values binary, length int")
         .groupBy("lang")

@@ -108,10 +108,10 @@ def _allowed_moves() -> np.ndarray:
     return ~goes_on[None] | (tags[:, None] == tags) | (tags[:, None] == tags - 1)
 
 
-def training_windows(documents: DataFrame) -> list[tuple[str, str]]:
+def training_windows(documents: DataFrame, count: int = TRAINING_WINDOWS) -> list[tuple[str, str]]:
     """Windows of ``text`` whose spans the rules know, with their tags.
 
-    An even choice of ``TRAINING_WINDOWS`` distinct windows, by a hash, reaches the driver, so
+    An even choice of ``count`` distinct windows, by a hash, reaches the driver, so
     that copies of a document do not crowd out the others. Repeats only fill places that are
     left. Windows with look-alikes that fail a check, or that cut a span, are left out: nothing
     says what they are.
@@ -139,16 +139,16 @@ def training_windows(documents: DataFrame) -> list[tuple[str, str]]:
         .groupBy("text", "tags")
         .count()
         .orderBy(F.xxhash64("text"), "text")
-        .limit(TRAINING_WINDOWS)
+        .limit(count)
         .collect()
     )
     dealt = [(row["text"], row["tags"]) for copy in range(COPIES) for row in sample if row["count"] > copy]
-    return dealt[:TRAINING_WINDOWS]
+    return dealt[:count]
 
 
-def train(documents: DataFrame) -> dict[str, np.ndarray] | None:
-    """Train the tagger on :func:`training_windows`; None if no window holds a span."""
-    sample = training_windows(documents)
+def train(documents: DataFrame, windows: int = TRAINING_WINDOWS) -> dict[str, np.ndarray] | None:
+    """Train the tagger on ``windows`` :func:`training_windows`; None if no window holds a span."""
+    sample = training_windows(documents, windows)
     if not any(tags.strip("0") for _, tags in sample):
         return None
     classes = span_tagger.character_classes([text for text, _ in sample], WINDOW)

@@ -161,17 +161,19 @@ def _fitted(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     return tuple(float(w) for w in weights)
 
 
-def train(labelled: DataFrame) -> ToxicityModel:
+def train(
+    labelled: DataFrame, toxic_texts: int = TOXIC_TEXTS, ordinary_texts: int = ORDINARY_TEXTS
+) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (1 or 0); rows with another label do not count.
 
-    The driver holds only the bounded sample that the constants describe. Without texts of
-    both kinds, or if nothing sets them apart, every text gets the same score: the share of
+    The driver holds only a sample of about ``toxic_texts`` and ``ordinary_texts`` distinct
+    texts. Repeated rows count once in it. Without texts of both kinds, or if nothing sets them apart, every text gets the same score: the share of
     toxic ones.
     """
     known = labelled.where("toxic IN (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
     sizes = {row["toxic"]: row["n"] for row in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    wanted = F.when(F.col("toxic") == 1, TOXIC_TEXTS / sizes.get(1, 1)).otherwise(ORDINARY_TEXTS / sizes.get(0, 1))
+    wanted = F.when(F.col("toxic") == 1, toxic_texts / sizes.get(1, 1)).otherwise(ordinary_texts / sizes.get(0, 1))
     sample = sorted((row["text"], row["toxic"]) for row in known.where(chance < wanted).distinct().collect())
     base_rate = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
     constant = ToxicityModel(b"", b"", (float(np.log(base_rate / (1 - base_rate))), 0.0, 0.0, 0.0))
