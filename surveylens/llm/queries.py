@@ -61,8 +61,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Number of pieces of each text, and digests of their ids and of the text they give."""
     model = word_pieces.read_model()
-    encoded = word_pieces.encode_texts(_documents(spark, folder).select("doc_id", "text"), model)
-    both = word_pieces.decode_texts(encoded.select("doc_id", "piece_ids"), model)
+    both = word_pieces.encode_and_decode(_documents(spark, folder).select("doc_id", "text"), model)
     ids = F.array_join(F.col("piece_ids").cast("array<string>"), " ")
     return both.select(
         "doc_id",

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveylens.llm.text_columns import each_text
+from surveylens.llm.text_columns import each_text, with_fields
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -388,10 +388,27 @@ def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield batch.slice(start, ROWS_AT_ONCE)
 
 
+def _encoded(texts: pa.Array, encoder: Encoder) -> pa.ListArray:
+    # One flat array holds the ids of all rows; lists of numbers would take many times as much.
+    ids, ends = encoder.encode(text or "" for text in each_text(texts))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
+
+
+def _decoded(ids: pa.ListArray, decoder: Decoder) -> pa.Array:
+    values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+    return pa.array((decoder.decode(values[a:b]) for a, b in pairwise(ends)), pa.string())
+
+
+def _let_go(encoder: Encoder) -> None:
+    """Give memory back after a task: an idle worker stays beside those of the next jobs."""
+    encoder.forget()
+    pa.default_memory_pool().release_unused()
+
+
 def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
     """Add ``piece_ids``, the ids of each whole text with the end id, replacing such a column.
 
-    Null and empty texts have the end id only. Every row and column stays.
+    Null and empty texts have the end id only. Every row and column stays, repeated rows too.
     """
 
     @F.arrow_udf("array<int>")
@@ -399,12 +416,9 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
         encoder = _encoder(model)
         try:
             for texts in _slices(batches):
-                # One flat array holds the ids of a batch; lists of numbers would take many times as much.
-                ids, ends = encoder.encode(text or "" for text in each_text(texts))
-                yield pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
+                yield _encoded(texts, encoder)
         finally:
-            # The worker's next task may need the memory for other work.
-            encoder.forget()
+            _let_go(encoder)
 
     return documents.withColumn("piece_ids", encoded("text"))
 
@@ -414,9 +428,26 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = _decoder(model)
         for ids in _slices(batches):
-            values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-            yield pa.array((decoder.decode(values[a:b]) for a, b in pairwise(ends)), pa.string())
+            yield _decoded(ids, _decoder(model))
 
     return encoded.withColumn("decoded_text", decoded("piece_ids"))
+
+
+def encode_and_decode(documents: DataFrame, model: bytes) -> DataFrame:
+    """Add ``piece_ids`` and ``decoded_text``, as :func:`encode_texts` and :func:`decode_texts` do.
+
+    One Python worker a task does both, so the ids are not sent back for decoding.
+    """
+
+    @F.arrow_udf("struct<piece_ids array<int>, decoded_text string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _encoder(model), _decoder(model)
+        try:
+            for texts in _slices(batches):
+                ids = _encoded(texts, encoder)
+                yield pa.StructArray.from_arrays([ids, _decoded(ids, decoder)], ["piece_ids", "decoded_text"])
+        finally:
+            _let_go(encoder)
+
+    return with_fields(documents, both("text"), ["piece_ids", "decoded_text"])
