@@ -53,8 +53,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of each text, and whether decoding them gives the text again."""
-    model = word_pieces.read_model()
-    both = word_pieces.decode_texts(word_pieces.encode_texts(docs, model), model)
+    both = word_pieces.encode_and_decode(docs.select("doc_id", "text", "lang", "source"), word_pieces.read_model())
     return both.select(
         "doc_id",
         "lang",
