@@ -56,5 +56,19 @@ def test_matches_exact_counts(spark, monkeypatch, block):
     assert {tuple(r) for r in got} == expected(rows, 10, 4)
 
 
+def test_terms_that_span_batches_add_up_to_one_row(spark):
+    rows = [("en", "s1", f"{k * 7919:x}", 1, 1) for k in range(6000)]
+    terms = spark.createDataFrame(rows * 3, "lang string, source string, term string, n long, texts long")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100")
+    try:
+        merged = source_divergence.merged_runs(terms).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(merged) == 6000
+    assert {(r.n, r.texts) for r in merged} == {(3, 3)}
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert source_divergence.source_divergence(spark.createDataFrame([], DDL)).count() == 0
