@@ -11,7 +11,7 @@ source supports it, and all other waves stay as they are.
 Layout under one ``store`` folder, all append-only:
 
 * ``deliveries/``: the loaded files (see :mod:`surveylens.plans.ingest`), rejected lines included;
-* ``stored/wave=<wave>/``: the distinct stored records;
+* ``stored/``: the stored records, as they came;
 * ``release/version=<n>/wave=<wave>/``: the waves that version ``n`` rebuilt;
 * ``versions/version=<n>/``: which waves and loads version ``n`` covers. Written last, it commits
   the version: an update that stopped before it is invisible and is made up for by the next one.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveylens.operators.quality import canonicalize_labels
+from surveylens.operators.spreading import ROWS_PER_TASK
 from surveylens.plans import ingest
 from surveylens.plans.deliveries import BAD_NUMBER_SQL, LATEST_DATA_LINES_SQL, TYPED_SELECT_SQL
 from surveylens.plans.quality import LABEL_VARIANTS_SQL
@@ -49,8 +50,7 @@ def repaired(records: DataFrame, codes: DataFrame) -> DataFrame:
 
 def start_release(store: str, records: DataFrame) -> None:
     """Put the stored survey records into a new store, to which deliveries are then added."""
-    by_wave = records.select(*SURVEY_COLUMNS).distinct().withColumn(WAVE, wave_name())
-    write_table(by_wave.hint("rebalance", WAVE), f"{store}/stored", partition_by=[WAVE])
+    write_table(records.select(*SURVEY_COLUMNS), f"{store}/stored")
 
 
 def update_release(spark: SparkSession, store: str, lines: DataFrame, codes: DataFrame) -> DataFrame:
@@ -77,14 +77,16 @@ def update_release(spark: SparkSession, store: str, lines: DataFrame, codes: Dat
         waves = rows.join(files, ingest.SOURCE, "left_semi").select(wave_name().alias(WAVE)).distinct()
         waves = write_table(waves, run_folder(spark, "release_waves"))
 
-    stored = spark.read.schema(_by_wave()).parquet(f"{store}/stored")
+    stored = spark.read.schema(SURVEY_SCHEMA).parquet(f"{store}/stored").select(*SURVEY_COLUMNS, wave_name().alias(WAVE))
     delivered = ingest.survey_table(spark, f"{store}/deliveries").select(*SURVEY_COLUMNS, wave_name().alias(WAVE))
     if waves is not None:
         stored, delivered = (t.join(waves, WAVE, "left_semi") for t in (stored, delivered))
-    both = repaired(stored.unionByName(delivered), codes).distinct()
-    rebuilt = write_table(
-        both.withColumn(WAVE, wave_name()).hint("rebalance", WAVE), f"{store}/release/{VERSION}={number}", partition_by=[WAVE]
-    )
+    both = stored.unionByName(delivered)
+    # Ranges of waves, and of hashes within them, bring equal records together and keep files few.
+    hashed = repaired(both, codes).withColumn("__hash", F.xxhash64(*SURVEY_COLUMNS))
+    ranges = hashed.repartitionByRange(both.count() // ROWS_PER_TASK + 1, YEAR, MONTH, "__hash")
+    records = ranges.distinct().select(*SURVEY_COLUMNS, wave_name().alias(WAVE))
+    rebuilt = write_table(records, f"{store}/release/{VERSION}={number}", partition_by=[WAVE])
     covered = (rebuilt if waves is None else waves).select(WAVE).distinct().agg(F.collect_list(WAVE).alias("waves"))
     known = loads if loads is not None else spark.createDataFrame([], f"{ingest.LOAD} string")
     loaded = known.agg(F.collect_list(ingest.LOAD)).scalar()

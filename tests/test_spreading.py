@@ -34,3 +34,13 @@ def test_numbering_uses_a_task_a_block(spark):
     found = donors.numbered(rows, "cell", ["hash", "id"], 12, "place")
     assert ", 12), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.place for r in found.collect()) == list(range(600))
+
+
+def test_a_large_wave_is_released_by_many_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(release, "ROWS_PER_TASK", 40, raising=False)
+    rows = [person(id_persona=Decimal(i % 300), anio=2015, mes=3) for i in range(400)]
+    release.start_release(scratch_dir, spark.createDataFrame(rows, SURVEY_SCHEMA))
+    lines = spark.createDataFrame([], "file_name string, line_no long, line string, received_at timestamp")
+    got = release.update_release(spark, scratch_dir, lines, spark.createDataFrame([], CODES_DDL))
+    assert got.count() == 300
+    assert len(got.inputFiles()) > 5
