@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveylens.operators.spreading import spread
 from surveylens.plans import populations as pop
 from surveylens.plans.sql import CLEAN_POPULATIONS_SQL
 from surveylens.schema import INCOME, MONTH, YEAR
@@ -20,15 +21,19 @@ def household_income(spark: SparkSession, folder: str) -> DataFrame:
     such a record count as members without income.
     """
     visit = [HOUSEHOLD, YEAR, MONTH]
-    roster = read_table(spark, folder, HOUSEHOLD_MEMBERS).select(*visit, MEMBER, PERSON).distinct()
-    records = pop.clean(respondents(spark, folder), [PERSON, YEAR, MONTH, INCOME])
-    incomes = records.groupBy(PERSON, YEAR, MONTH).agg(F.avg(INCOME).alias("income"))
+    in_wave = [PERSON, YEAR, MONTH]
+    roster = read_table(spark, folder, HOUSEHOLD_MEMBERS).select(*visit, MEMBER, PERSON)
+    size, has_id = roster.count(), F.col(PERSON).isNotNull()
+    records = pop.clean(respondents(spark, folder), [*in_wave, INCOME]).where(has_id)
+    incomes = spread(records, size, *in_wave).groupBy(*in_wave).agg(F.avg(INCOME).alias("income"))
     # Members without an id, a third of all, match nothing and need not enter the join.
-    known = roster.where(F.col(PERSON).isNotNull()).join(incomes, [PERSON, YEAR, MONTH], "left")
-    unknown = roster.where(F.col(PERSON).isNull()).withColumn("income", F.lit(None).cast("double"))
-    members = known.select(*visit, "income").union(unknown.select(*visit, "income"))
+    known = spread(roster.where(has_id), size, *in_wave).join(incomes, in_wave, "left")
+    unknown = roster.where(~has_id).withColumn("income", F.lit(None).cast("double"))
+    # Repeated roster rows have equal incomes too, so they can go once the household is together.
     return (
-        members.groupBy(*visit)
+        spread(known.select(*unknown.columns).union(unknown), size, *visit)
+        .distinct()
+        .groupBy(*visit)
         .agg(F.count(F.lit(1)).alias("members"), F.count("income").alias("earners"), F.sum("income").alias("income"))
         .withColumn("income_per_member", F.col("income") / F.col("members"))
     )

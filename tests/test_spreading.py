@@ -29,6 +29,12 @@ def survey(spark, scratch_dir, monkeypatch):
     return scratch_dir
 
 
+def test_households_are_dealt_over_many_tasks(spark, survey):
+    found = households.household_income(spark, survey)
+    assert found.rdd.getNumPartitions() == 11
+    assert {(r.members, r.earners) for r in found.collect()} == {(4, 3)}
+
+
 def test_numbering_uses_a_task_a_block(spark):
     rows = spark.range(600).selectExpr("'a' AS cell", "xxhash64(id) AS hash", "id")
     found = donors.numbered(rows, "cell", ["hash", "id"], 12, "place")
