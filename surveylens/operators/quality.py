@@ -1,8 +1,8 @@
 """Data quality operators: copies, conflicting records and codebook checks.
 
-Duplicate detection groups on whole rows. Map-side partial aggregation
-collapses the copies inside every input partition before the shuffle, so
-even a row copied into a third of the table sends one record per partition.
+Duplicate detection groups on whole rows. They are shuffled first and grouped
+once, since nearly all rows of a table differ. Copies of one row meet in one
+task, which only counts them.
 Codebook checks probe the small codebook through hash joins that the
 planner broadcasts, so every row is checked inside the scan stage.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveylens.functions.labels import normalize_label
+from surveylens.operators.spreading import spread
 from surveylens.operators.tabulation import value_counts
 from surveylens.session import run_folder
 from surveylens.sources.tables import write_table
@@ -23,7 +24,8 @@ from surveylens.sources.tables import write_table
 def duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Every distinct row occurring at least twice (NULL equal to NULL), with its count."""
     return (
-        df.groupBy(*df.columns)
+        spread(df, df.count(), *df.columns)
+        .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(count_name))
         .where(F.col(count_name) >= 2)
     )

@@ -29,6 +29,16 @@ def survey(spark, scratch_dir, monkeypatch):
     return scratch_dir
 
 
+def test_equal_rows_meet_in_one_of_many_tasks(spark, survey):
+    rows = spark.read.parquet(f"{survey}/respondents.parquet")
+    found = quality.duplicate_rows(rows.union(rows))
+    assert found.rdd.getNumPartitions() == 21
+    assert [r.copies for r in found.collect()] == [2] * 400
+    once = plans.deduplicate(rows.union(rows))
+    assert once.rdd.getNumPartitions() == 21
+    assert once.count() == 400
+
+
 def test_households_are_dealt_over_many_tasks(spark, survey):
     found = households.household_income(spark, survey)
     assert found.rdd.getNumPartitions() == 11
