@@ -45,6 +45,13 @@ def test_households_are_dealt_over_many_tasks(spark, survey):
     assert {(r.members, r.earners) for r in found.collect()} == {(4, 3)}
 
 
+def test_people_are_dealt_over_many_tasks(spark, survey):
+    found = estimates.income_change_certainty(spark, survey)
+    assert [r.people for r in found.collect()] == [200, 200]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert ", 11), REPARTITION_BY_NUM" in plan
+
+
 def test_numbering_uses_a_task_a_block(spark):
     rows = spark.range(600).selectExpr("'a' AS cell", "xxhash64(id) AS hash", "id")
     found = donors.numbered(rows, "cell", ["hash", "id"], 12, "place")
