@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylens.operators import quality, tabulation
+from surveylens.operators.spreading import distinct_rows
 from surveylens.schema import CODED_COLUMNS, MONTH, PERSON, SURVEY_COLUMNS, YEAR
 from surveylens.session import checkpoint_root, run_folder
 from surveylens.sources.tables import category_codes, respondents, write_table
@@ -31,7 +32,7 @@ SELECT {_ALL}, count(*) AS copies FROM respondents GROUP BY ALL HAVING count(*)
 
 def deduplicate(df: DataFrame) -> DataFrame:
     """One row per distinct row, NULL equal to NULL; rows differing anywhere all stay."""
-    return df.distinct()
+    return distinct_rows(df)
 
 
 def dedup_respondents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
