@@ -15,7 +15,7 @@ from surveylens.operators import quality, tabulation
 from surveylens.operators.spreading import distinct_rows
 from surveylens.schema import CODED_COLUMNS, MONTH, PERSON, SURVEY_COLUMNS, YEAR
 from surveylens.session import checkpoint_root, run_folder
-from surveylens.sources.tables import category_codes, respondents, write_table
+from surveylens.sources.tables import category_codes, respondents, write_table, write_tables
 
 _ALL = ", ".join(SURVEY_COLUMNS)
 
@@ -60,18 +60,19 @@ GROUP BY id_persona, anio, mes HAVING count(*) >= 2
 def invalid_category_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine rows whose coded values are missing from the codebook.
 
-    One pass over the survey writes every row, with the names of its invalid
-    columns, partitioned by ``quarantined``: the rows that pass land in
-    ``<output>/quarantined=false`` and the quarantined ones apart in
-    ``<output>/quarantined=true``. Returns the quarantined rows, read back
-    from their partition alone.
+    Every row is written with the names of its invalid columns: the rows that
+    pass into ``<output>/quarantined=false`` and the quarantined ones apart into
+    ``<output>/quarantined=true``. Each part is a write of its own, as one write
+    into both folders would first sort all rows by folder. Returns the
+    quarantined rows, read back from their folder alone.
     """
     output = output or run_folder(spark, "invalid_category_rows")
     marked = quality.flag_invalid_columns(
         respondents(spark, folder), category_codes(spark, folder), CODED_COLUMNS
-    ).withColumn("quarantined", F.size("bad_columns") > 0)
-    checked = write_table(marked, output, partition_by=["quarantined"])
-    return checked.where(F.col("quarantined").cast("boolean")).select(*SURVEY_COLUMNS, "bad_columns")
+    )
+    invalid, bad = F.size("bad_columns") > 0, f"{output}/quarantined=true"
+    written = write_tables({bad: marked.where(invalid), f"{output}/quarantined=false": marked.where(~invalid)})
+    return written[bad].select(*SURVEY_COLUMNS, "bad_columns")
 
 
 def _invalid_sql() -> str:

@@ -59,6 +59,16 @@ def test_numbering_uses_a_task_a_block(spark):
     assert sorted(r.place for r in found.collect()) == list(range(600))
 
 
+def test_invalid_rows_are_set_apart_without_sorting_all(spark, survey, monkeypatch):
+    def sorts(*_):
+        raise AssertionError("a write into several folders sorts all rows first")
+
+    spark.createDataFrame([("etnia", 1, "1 - Other", "Other")], CODES_DDL).write.parquet(f"{survey}/category_codes.parquet")
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
+    assert plans.invalid_category_rows(spark, survey, f"{survey}/checked").count() == 400
+    assert spark.read.parquet(f"{survey}/checked/quarantined=true").count() == 400
+
+
 def test_a_large_wave_is_released_by_many_tasks(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(release, "ROWS_PER_TASK", 40, raising=False)
     rows = [person(id_persona=Decimal(i % 300), anio=2015, mes=3) for i in range(400)]
