build_survey_release: normalise labels after counting them, not per row

Symptom: Building the release spent 294 CPU seconds a GB in Python, looking for misspelt labels.
Evidence: The join on normalised labels made Spark filter for NULLs first. It moved that filter below the count, so every coded value of every row went through the Python normalisation.
Fix: The normalised label is declared never NULL, so there is nothing to filter and only the distinct unknown values are normalised. label_variants and canonical_respondents gain too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2936 -> 1703 s, shuffle 6.25 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 4.39 GB, longest task 75 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13024 -> 9090 s, shuffle 37.52 -> 35.52 GB, spill 31.49 -> 30.03 GB, read 32.46 -> 26.30 GB, longest task 78 -> 26 s, peak JVM execution memory of a task 1544 -> 1611 MB; with hot keys, at 1 GB of input CPU 2998 -> 2068 s, shuffle 6.24 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 4.39 GB, longest task 72 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -78,11 +78,13 @@ def label_variants(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> D
     """
     counts = value_counts(df, columns).where(F.col("value").isNotNull())
     book = codes.select(F.col("variable"), F.col("value_text"))
+    # Never NULL, or the join would look for NULLs first, and normalise the values of all rows for that.
+    norm = F.coalesce(normalize_label(F.col("value")), F.lit(""))
     unknown = counts.join(
         book,
         (counts["column_name"] == book["variable"]) & (counts["value"] == book["value_text"]),
         "left_anti",
-    ).withColumn("norm", normalize_label(F.col("value")))
+    ).withColumn("norm", norm)
     normalised = book.withColumn("book_norm", normalize_label(F.col("value_text")))
     matches = unknown.join(
         normalised,

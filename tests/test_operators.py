@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveylens.functions.labels import percent_label
-from surveylens.operators import outliers, profiling, segments, tabulation
+from surveylens.operators import outliers, profiling, quality, segments, tabulation
 
 SCHEMA = "g STRING, c STRING, x INT"
 
@@ -188,3 +188,13 @@ def test_histogram_per_group_keeps_null_groups_and_empty_bins(spark):
     df = spark.createDataFrame([("A", "a", 0), ("A", "a", 10), (None, "b", 5)], SCHEMA)
     rows = profiling.histogram(df, "x", bins=2, closed=False, by=["g"]).collect()
     assert {(r.g, r.bin): r.n for r in rows} == {("A", 1): 1, ("A", 2): 1, (None, 1): 0, (None, 2): 1}
+
+
+def test_labels_are_normalised_after_counting(spark):
+    df = spark.createDataFrame([("A  b", None), ("A  b", " "), ("a B", ""), (None, "x")], "g STRING, c STRING")
+    codes = spark.createDataFrame([("g", "a b"), ("c", ""), ("c", None)], "variable STRING, value_text STRING")
+    found = quality.label_variants(df, codes, ["g", "c"])
+    assert sorted(map(tuple, found.collect())) == [("c", " ", "", 1), ("g", "A  b", "a b", 2), ("g", "a B", "a b", 1)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    below_counts = plan[plan.index("partial_count(1)", plan.index("EvalPython")) : plan.index("Expand")]
+    assert "EvalPython" not in below_counts
