build_survey_release: deal out waves by their sizes, not by sampled ranges

Symptom: A build computed and read the records again and again: for their number, for the ranges of the shuffle, for the shuffle itself and for the list of waves.
Evidence: Ranges are found by a sample, and taking it runs the whole label repair over all records once more.
Fix: The rows of each wave are counted once. From these counts and its hash, a record gets its task directly, in the same layout as before: waves end to end, equal records together, 200,000 rows a task. The counts also give the list of waves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2936 -> 1703 s, shuffle 6.25 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 4.39 GB, longest task 75 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13024 -> 9090 s, shuffle 37.52 -> 35.52 GB, spill 31.49 -> 30.03 GB, read 32.46 -> 26.30 GB, longest task 78 -> 26 s, peak JVM execution memory of a task 1544 -> 1611 MB; with hot keys, at 1 GB of input CPU 2998 -> 2068 s, shuffle 6.24 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 4.39 GB, longest task 72 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -19,7 +19,7 @@ Layout under one ``store`` folder, all append-only:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,22 @@ def repaired(records: DataFrame, codes: DataFrame) -> DataFrame:
     return canonicalize_labels(records.select(*SURVEY_COLUMNS), labels, CODED_COLUMNS)
 
 
+def distinct_by_wave(records: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The distinct records, each wave in few tasks and all tasks about equally large.
+
+    ``sizes`` has the ``rows`` of every wave. With the waves laid end to end, a record's hash
+    gives its place within its wave, and every stretch of ``ROWS_PER_TASK`` places is a task.
+    Equal records have equal places, so they meet there.
+    """
+    total = sizes.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    earlier = Window.orderBy(WAVE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("start", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+    place = F.col("start") + F.pmod(F.xxhash64(*SURVEY_COLUMNS), F.col("rows"))
+    placed = records.withColumn(WAVE, wave_name()).join(F.broadcast(starts), WAVE)
+    tasks = placed.select(*SURVEY_COLUMNS, F.floor(place / ROWS_PER_TASK).cast("int").alias("task"))
+    return tasks.repartitionById(total // ROWS_PER_TASK + 1, "task").distinct().drop("task")
+
+
 def start_release(store: str, records: DataFrame) -> None:
     """Put the stored survey records into a new store, to which deliveries are then added."""
     write_table(records.select(*SURVEY_COLUMNS), f"{store}/stored")
@@ -82,12 +98,10 @@ def update_release(spark: SparkSession, store: str, lines: DataFrame, codes: Dat
     if waves is not None:
         stored, delivered = (t.join(waves, WAVE, "left_semi") for t in (stored, delivered))
     both = stored.unionByName(delivered)
-    # Ranges of waves, and of hashes within them, bring equal records together and keep files few.
-    hashed = repaired(both, codes).withColumn("__hash", F.xxhash64(*SURVEY_COLUMNS))
-    ranges = hashed.repartitionByRange(both.count() // ROWS_PER_TASK + 1, YEAR, MONTH, "__hash")
-    records = ranges.distinct().select(*SURVEY_COLUMNS, wave_name().alias(WAVE))
-    rebuilt = write_table(records, f"{store}/release/{VERSION}={number}", partition_by=[WAVE])
-    covered = (rebuilt if waves is None else waves).select(WAVE).distinct().agg(F.collect_list(WAVE).alias("waves"))
+    sizes = write_table(both.groupBy(WAVE).agg(F.count(F.lit(1)).alias("rows")), run_folder(spark, "release_sizes"))
+    records = distinct_by_wave(repaired(both, codes), sizes).withColumn(WAVE, wave_name())
+    write_table(records, f"{store}/release/{VERSION}={number}", partition_by=[WAVE])
+    covered = (sizes if waves is None else waves).agg(F.collect_list(WAVE).alias("waves"))
     known = loads if loads is not None else spark.createDataFrame([], f"{ingest.LOAD} string")
     loaded = known.agg(F.collect_list(ingest.LOAD)).scalar()
     write_table(covered.withColumn("loads", loaded), f"{store}/versions/{VERSION}={number}")
