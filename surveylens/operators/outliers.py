@@ -6,6 +6,9 @@ scalar subqueries, so Spark computes the aggregate once, keeps it out of
 the driver program and compares every row against two constants: no join,
 no shuffle of the rows themselves.
 
+A caller that filters one table several times can give the bounds, see
+:func:`surveylens.operators.profiling.constants`.
+
 Bounds are strict: a value equal to a bound is neither kept nor an outlier.
 With fewer than two values, or with no spread, nothing is kept.
 """
@@ -36,9 +39,11 @@ def bound_values(df: DataFrame, col: str, k: float = 3) -> tuple[Column, Column]
     return bounds.select("lower").scalar(), bounds.select("upper").scalar()
 
 
-def outliers(df: DataFrame, col: str, side: str, k: float = 3) -> DataFrame:
+def outliers(
+    df: DataFrame, col: str, side: str, k: float = 3, bounds: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Rows strictly below the lower bound (``side='low'``) or above the upper one."""
-    lower, upper = bound_values(df, col, k)
+    lower, upper = bounds or bound_values(df, col, k)
     x = F.col(col)
     if side == "low":
         return df.where(x < lower)
@@ -47,8 +52,10 @@ def outliers(df: DataFrame, col: str, side: str, k: float = 3) -> DataFrame:
     raise ValueError("side must be 'low' or 'high'")
 
 
-def trim_outliers(df: DataFrame, col: str, k: float = 3) -> DataFrame:
+def trim_outliers(
+    df: DataFrame, col: str, k: float = 3, bounds: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Rows strictly between the bounds; NULL measures are dropped."""
-    lower, upper = bound_values(df, col, k)
+    lower, upper = bounds or bound_values(df, col, k)
     x = F.col(col)
     return df.where((x > lower) & (x < upper))

@@ -10,13 +10,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveylens.functions.parsing import plain_decimal
 
 
+def constants(spark: SparkSession, *subqueries: Column) -> list[Column]:
+    """The values of scalar subqueries as constants, computed now.
+
+    Subqueries over one table take one pass. Queries that use the constants need not compute
+    them again, and filters with them skip the parts of Parquet files without matches.
+    """
+    table = spark.range(1).select(*[q.alias(f"c{i}") for i, q in enumerate(subqueries)])
+    return [F.lit(v).cast(f.dataType) for v, f in zip(table.first(), table.schema.fields)]
+
+
 def moments(x: Column) -> list[Column]:
     """Count, mean, sample standard deviation, min and max of ``x``."""
     return [

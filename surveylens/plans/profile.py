@@ -24,6 +24,9 @@ from surveylens.schema import ANALYSIS_COLUMNS, INCOME, NUMERIC_COLUMNS, SURVEY_
 from surveylens.session import checkpoint_root
 from surveylens.sources.tables import respondents
 
+# A lower and an upper income.
+Bounds = tuple[Column, Column]
+
 # How many of the largest high outliers the listing shows.
 HIGH_OUTLIER_DISPLAY_CAP = 504742
 
@@ -88,8 +91,8 @@ def _two_populations(
     return df.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
-def _clean_mask(valid: DataFrame) -> Column:
-    lower, upper = out.bound_values(valid, INCOME, pop.SIGMAS)
+def _clean_mask(valid: DataFrame, bounds: Bounds | None = None) -> Column:
+    lower, upper = bounds or out.bound_values(valid, INCOME, pop.SIGMAS)
     x = F.col(INCOME)
     return (x > lower) & (x < upper)
 
@@ -99,7 +102,11 @@ def _valid(spark: SparkSession, folder: str, valid: DataFrame | None) -> DataFra
 
 
 def income_summary(
-    spark: SparkSession, folder: str, valid: DataFrame | None = None, accuracy: int = 10000
+    spark: SparkSession,
+    folder: str,
+    valid: DataFrame | None = None,
+    accuracy: int = 10000,
+    bounds: Bounds | None = None,
 ) -> DataFrame:
     """Moments and approximate quartiles of income, for the valid and the clean rows."""
     valid = _valid(spark, folder, valid)
@@ -117,7 +124,7 @@ def income_summary(
             ("max_income", F.max(sx)),
         ]
 
-    return _two_populations(valid, ("valid", "clean"), (F.lit(True), _clean_mask(valid)), stats)
+    return _two_populations(valid, ("valid", "clean"), (F.lit(True), _clean_mask(valid, bounds)), stats)
 
 
 def income_quartiles_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,9 +174,16 @@ FROM (VALUES ('valid'), ('clean')) p(population) LEFT JOIN q ON p.population = q
 """
 
 
-def income_histogram(spark: SparkSession, folder: str, valid: DataFrame | None = None) -> DataFrame:
-    """Five equal-width income bins, closed at both ends (inner edges count twice)."""
-    return histogram(_valid(spark, folder, valid), INCOME, bins=5, closed=True)
+def income_histogram(
+    spark: SparkSession, folder: str, valid: DataFrame | None = None, span: Bounds | None = None
+) -> DataFrame:
+    """Five equal-width income bins, closed at both ends (inner edges count twice).
+
+    ``span`` is the lowest and the highest valid income, if known; both are NULL without any.
+    """
+    lo, hi = span or (None, None)
+    groups = None if span is None else spark.range(1).where(lo.isNotNull())
+    return histogram(_valid(spark, folder, valid), INCOME, bins=5, lo=lo, hi=hi, closed=True, groups=groups)
 
 
 def income_histogram_half_open(spark: SparkSession, folder: str, valid: DataFrame | None = None) -> DataFrame:
@@ -222,14 +236,18 @@ FROM respondents WHERE ingreso_laboral IS NOT NULL
 """
 
 
-def low_income_outliers(spark: SparkSession, folder: str, valid: DataFrame | None = None) -> DataFrame:
+def low_income_outliers(
+    spark: SparkSession, folder: str, valid: DataFrame | None = None, bounds: Bounds | None = None
+) -> DataFrame:
     """Valid rows strictly below the lower 3-sigma bound, in the eight analysis columns."""
-    return out.outliers(_valid(spark, folder, valid), INCOME, "low", pop.SIGMAS)
+    return out.outliers(_valid(spark, folder, valid), INCOME, "low", pop.SIGMAS, bounds)
 
 
-def high_income_outliers(spark: SparkSession, folder: str, valid: DataFrame | None = None) -> DataFrame:
+def high_income_outliers(
+    spark: SparkSession, folder: str, valid: DataFrame | None = None, bounds: Bounds | None = None
+) -> DataFrame:
     """Valid rows strictly above the upper 3-sigma bound, in the eight analysis columns."""
-    return out.outliers(_valid(spark, folder, valid), INCOME, "high", pop.SIGMAS)
+    return out.outliers(_valid(spark, folder, valid), INCOME, "high", pop.SIGMAS, bounds)
 
 
 _OUTLIERS_SQL = """
@@ -302,10 +320,15 @@ TOP_HIGH_OUTLIERS_SQL = (
 )
 
 
-def outlier_tail_profiles(spark: SparkSession, folder: str, valid: DataFrame | None = None) -> DataFrame:
-    """Count, mean, deviation, min and max of the low and the high outlier tail."""
+def outlier_tail_profiles(
+    spark: SparkSession, folder: str, valid: DataFrame | None = None, bounds: Bounds | None = None
+) -> DataFrame:
+    """Count, mean, deviation, min and max of the low and the high outlier tail.
+
+    With ``bounds`` given, ``valid`` may hold the outliers alone.
+    """
     valid = _valid(spark, folder, valid)
-    lower, upper = out.bound_values(valid, INCOME, pop.SIGMAS)
+    lower, upper = bounds or out.bound_values(valid, INCOME, pop.SIGMAS)
     x = F.col(INCOME)
 
     def stats(sx: Column):

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylens.operators.outliers import trim_outliers
+from surveylens.operators.outliers import bound_values, trim_outliers
+from surveylens.operators.profiling import constants
 from surveylens.operators.segments import keep_top_categories
 from surveylens.plans import cleaned, populations as pop, profile, uncleaned
 from surveylens.plans.sql import CLEAN_POPULATIONS_SQL, RAW_POPULATIONS_SQL
@@ -34,18 +35,24 @@ def clean_survey(spark: SparkSession, folder: str, output: str | None = None) ->
     out = output or run_folder(spark, "clean_survey")
     raw = respondents(spark, folder)
     valid = pop.valid(raw)
+    ends = valid.agg(F.min(INCOME).alias("lo"), F.max(INCOME).alias("hi"))
+    lower, upper, lo, hi = constants(
+        spark, *bound_values(valid, INCOME, pop.SIGMAS), ends.select("lo").scalar(), ends.select("hi").scalar()
+    )
+    bounds, low, high = (lower, upper), f"{out}/low_income_outliers", f"{out}/high_income_outliers"
     written = write_tables(
         {
             f"{out}/row_counts": uncleaned.row_counts(spark, folder),
             f"{out}/top_income_values": uncleaned.top_income_values(spark, folder),
-            f"{out}/clean": trim_outliers(valid, INCOME, pop.SIGMAS),
-            f"{out}/income_summary": profile.income_summary(spark, folder, valid=valid),
-            f"{out}/income_histogram": profile.income_histogram(spark, folder, valid=valid),
-            f"{out}/low_income_outliers": profile.low_income_outliers(spark, folder, valid=valid),
-            f"{out}/high_income_outliers": profile.high_income_outliers(spark, folder, valid=valid),
-            f"{out}/outlier_tail_profiles": profile.outlier_tail_profiles(spark, folder, valid=valid),
+            f"{out}/clean": trim_outliers(valid, INCOME, pop.SIGMAS, bounds),
+            f"{out}/income_summary": profile.income_summary(spark, folder, valid=valid, bounds=bounds),
+            f"{out}/income_histogram": profile.income_histogram(spark, folder, valid=valid, span=(lo, hi)),
+            low: profile.low_income_outliers(spark, folder, valid=valid, bounds=bounds),
+            high: profile.high_income_outliers(spark, folder, valid=valid, bounds=bounds),
         }
     )
+    tails = written[low].union(written[high])
+    write_table(profile.outlier_tail_profiles(spark, folder, valid=tails, bounds=bounds), f"{out}/outlier_tail_profiles")
     return written[f"{out}/clean"]
 
 

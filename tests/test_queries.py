@@ -9,6 +9,7 @@ import pytest
 from conftest import data_dir
 from tables import person, write_codes, write_respondents
 
+from surveylens.operators import outliers
 from surveylens.plans import cleaned, profile, quality, reports, uncleaned
 
 M, W = "1 - Hombre", "2 - Mujer"
@@ -140,5 +141,20 @@ def test_reports_write_what_the_single_queries_return(spark, scratch_dir):
     assert tables == {*answers, "clean/preparation/clean", "clean/cohorts", "raw/raw_cohorts"}
 
 
+@pytest.mark.parametrize("incomes", [[None, None], [7, None], [100, 110] * 30 + [-90_000, 90_000, None]])
+def test_cleaning_finds_the_bounds_once(spark, scratch_dir, monkeypatch, incomes):
+    write_respondents(spark, scratch_dir, [person(id_persona=Decimal(i), ingreso_laboral=v) for i, v in enumerate(incomes)])
+    checks = (profile.income_histogram, profile.low_income_outliers, profile.high_income_outliers,
+              profile.outlier_tail_profiles, profile.income_summary)
+    alone = {query.__name__: sorted(map(rounded, query(spark, scratch_dir).collect())) for query in checks}
+    calls, once = [], outliers.sigma_bounds
+    monkeypatch.setattr(outliers, "sigma_bounds", lambda *given: calls.append(given) or once(*given))
+    clean = reports.clean_survey(spark, scratch_dir, f"{scratch_dir}/out")
+    assert len(calls) == 1
+    assert clean.count() == (60 if len(incomes) > 2 else 0)
+    for name, rows in alone.items():
+        assert sorted(map(rounded, spark.read.parquet(f"{scratch_dir}/out/{name}").collect())) == rows, name
+
+
 def rounded(row) -> str:
     return repr([round(v, 6) if isinstance(v, float) else v for v in row])
