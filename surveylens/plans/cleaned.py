@@ -139,7 +139,7 @@ FROM cohorts GROUP BY etnia, area, genero, grupo_ocupacion
 
 def top_earner_occupation(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """The distinct occupation groups held by each segment's top earners (ties all kept)."""
-    return segments.distinct_at_group_max(_cohorts(spark, folder, cohorts), INCOME, SEGMENT, OCCUPATION)
+    return segments.distinct_at_group_max(_cohorts(spark, folder, cohorts), INCOME, SEGMENT, OCCUPATION, small=True)
 
 
 TOP_EARNER_OCCUPATION_SQL = f"""
@@ -155,7 +155,7 @@ FROM cohorts c JOIN tops t
 def top_earner_industry(spark: SparkSession, folder: str, cohorts: DataFrame | None = None) -> DataFrame:
     """Occupation and industry of every top earner per segment, copies and ties kept."""
     earners = _cohorts(spark, folder, cohorts).select(*SEGMENT, OCCUPATION, INDUSTRY, INCOME)
-    return segments.rows_at_group_max(earners, INCOME, SEGMENT).drop(INCOME)
+    return segments.rows_at_group_max(earners, INCOME, SEGMENT, small=True).drop(INCOME)
 
 
 TOP_EARNER_INDUSTRY_SQL = f"""

@@ -156,5 +156,20 @@ def test_cleaning_finds_the_bounds_once(spark, scratch_dir, monkeypatch, incomes
         assert sorted(map(rounded, spark.read.parquet(f"{scratch_dir}/out/{name}").collect())) == rows, name
 
 
+def test_only_top_earners_are_counted_and_shuffled(spark, small_survey):
+    # Without size estimates, as for a large survey.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.read.parquet(f"{small_survey}/respondents.parquet")
+        found = cleaned.top_earner_industry(spark, small_survey, cohorts=rows)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert plan.index("partial_count(1)") < plan.index("BroadcastHashJoin")
+        # The woman who earns most among the Indigenous is there twice.
+        assert [r.etnia for r in found.collect()].count(INDIGENA) == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def rounded(row) -> str:
     return repr([round(v, 6) if isinstance(v, float) else v for v in row])
